@@ -313,3 +313,74 @@ def resolve_item(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = item_lookup(table(spark, data_dir, "inv_items"), table(spark, data_dir, "item_xrefs"),
                          _accounts(spark, data_dir), table(spark, data_dir, "customer_sites"))
     return resolve_items(lines, lookup).select("doc_id", "line_number", "item_number", "tier")
+
+
+def process_orders(docs: DataFrame, accounts: DataFrame, sites: DataFrame, lookups: DataFrame, items: DataFrame,
+                   xrefs: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """Pending purchase orders -> resolved, validated (header rows, line rows).
+
+    Older pending versions of an order are superseded; header and lines are
+    all taken from the winning document, so versions never mix.
+    """
+    oh = F.col("doc.Header.OrderHeader")
+    keyed = docs.withColumn("partner", oh["TradingPartnerId"]).withColumn("po_number", oh["PurchaseOrderNumber"])
+    pending = keyed.filter(F.col("flag").isin(*PENDING))
+    states = supersede(pending.filter(F.col("partner").isNotNull() & F.col("po_number").isNotNull()))
+    discarded = states.filter(F.col("new_flag") == "D").select("doc_id")
+    winners = pending.join(discarded, "doc_id", "left_anti")
+
+    headers = shred.order_headers(winners)
+    extra = winners.select(
+        "doc_id", "file_name", "run_id",
+        *agg.pivot_dates(F.col("doc.Header.Dates")),
+        agg.concat_references(F.col("doc.Header.References")).alias("references"),
+        _vendor_suffix(F.col("doc.Header.References")).alias("sfx"),
+    )
+    h = headers.join(extra, "doc_id")
+    cust = customer_lookup(accounts, sites)
+    h = h.join(cust, h["partner"] == cust["partner_code"], "left").drop("partner_code")
+    h = resolve_ship_to(h, ship_to_lookup(accounts, sites, lookups)).withColumnRenamed("tier", "ship_to_tier")
+    h = resolve_bill_to(h, bill_to_lookup(accounts, sites)).withColumnRenamed("tier", "bill_to_tier")
+    checks = validate_order_headers(winners).select("doc_id", "error_code", "error_message")
+    header_rows = h.join(checks, "doc_id").select(
+        "*",
+        concat_skip_nulls(F.col("partner"), F.col("po_number")).alias("transaction_id"),
+        F.col("po_date").alias("ordered_date"),
+        F.col("po_date").alias("pricing_date"),
+        F.col("st_location").alias("department_number"),
+        F.lit("EDI").alias("source"), F.lit("USD").alias("currency"), F.lit("EDI_ORDER").alias("order_type"),
+        F.lit(True).alias("submitted"), F.lit(False).alias("freeze_price"), F.lit(False).alias("freeze_shipping"),
+        F.lit(False).alias("partial_ship_allowed"), F.lit("N").alias("flag"),
+    ).drop("sfx")
+
+    lines = shred.order_lines(winners.withColumn("partner", oh["TradingPartnerId"])
+                              .withColumn("po_number", oh["PurchaseOrderNumber"]), keep=("partner", "po_number"))
+    lines = resolve_items(lines, item_lookup(items, xrefs, accounts, sites)).withColumnRenamed("tier", "item_tier")
+    stamp = F.date_format(as_of_ts(as_of), "mmss")
+    line_id = concat_skip_nulls(F.col("po_number"), stamp, F.col("line_number").cast("string"))
+    line_rows = lines.select(
+        "doc_id", "line_number", "line_sequence",
+        line_id.alias("line_id"), line_id.alias("schedule_id"), F.lit("1").alias("schedule_number"),
+        F.lit("ORDER").alias("category"), "item_number", "item_tier", "buyer_part", "vendor_part", "package_code", "gtin",
+        F.col("upc_case").alias("upc"), "price", to_qty(F.col("order_qty")).alias("quantity"),
+        normalize_uom(F.col("uom"), ORDER_UOM_MAP).alias("uom"),
+        agg.concat_charges(F.col("charges")).alias("charges"), "description", F.lit("N").alias("flag"),
+    )
+    return header_rows, line_rows
+
+
+def process_purchase_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Pending orders -> one row per order line with its resolved, validated header.
+
+    Orders without lines keep one row with NULL line fields.
+    """
+    headers, lines = process_orders(
+        parsed(spark, data_dir, "850"), _accounts(spark, data_dir), table(spark, data_dir, "customer_sites"),
+        table(spark, data_dir, "location_lookups"), table(spark, data_dir, "inv_items"),
+        table(spark, data_dir, "item_xrefs"), as_of)
+    h = headers.select(
+        "doc_id", "transaction_id", "partner", "po_number", "ordered_date", "department_number", "party_number",
+        "party_name", "account_number", "ship_to_site_id", "ship_to_tier", "bill_to_site_use_id", "bill_to_tier",
+        "ship_date", "arrival_date", "latest_date", "earliest_date", "references", "source", "currency", "order_type",
+        F.col("error_code").alias("header_error_code"), F.col("error_message").alias("header_error_message"))
+    return h.join(lines.drop("flag"), "doc_id", "left").withColumn("flag", F.lit("N"))

@@ -70,3 +70,52 @@ def publish(spark: SparkSession, name: str, df: DataFrame, data_dir: str) -> Dat
     """Write ``df`` as a new version of ``name`` and return the published version."""
     t = VersionedTable(spark, name, namespace_for(data_dir))
     return t.read(t.write(df))
+
+
+class BatchLog:
+    """Per-micro-batch outputs of a stream, written exactly once per batch id.
+
+    Batch ``n`` is written to ``batch=n/attempt=<uuid>``; a replayed batch whose
+    earlier attempt already succeeded is skipped, and readers take the first
+    successful attempt of every batch.  Nothing is ever overwritten or deleted.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, namespace: str):
+        self.spark = spark
+        self.path = f"{storage_root(spark)}/streams/{namespace}/{name}"
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def attempts(self) -> dict[int, str]:
+        """batch id -> path of its first successful attempt."""
+        jvm, p, fs = self._fs()
+        out: dict[int, str] = {}
+        if not fs.exists(p):
+            return out
+        for b in fs.listStatus(p):
+            name = b.getPath().getName()
+            if not name.startswith("batch="):
+                continue
+            ok = sorted(a.getPath().toString() for a in fs.listStatus(b.getPath())
+                        if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+            if ok:
+                out[int(name[len("batch="):])] = ok[0]
+        return out
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if batch_id in self.attempts():
+            return
+        import uuid
+        df.write.parquet(f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+    def read(self, schema) -> DataFrame:
+        paths = [p for _, p in sorted(self.attempts().items())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def checkpoint_location(self) -> str:
+        return f"{self.path}/_checkpoint"
