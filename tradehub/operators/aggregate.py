@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradehub.functions.columns import blank_to_null, first_where, to_qty
+from tradehub.functions.columns import QTY_TYPE, blank_to_null, first_where, to_qty
 
 # Date qualifier groups of a purchase order, in the order they are reported.
 DATE_GROUPS = {
@@ -75,9 +75,9 @@ def shipped_totals(lines: DataFrame) -> DataFrame:
     Partial sums run map-side, so a hot part costs one row per partition.
     """
     q = lines.withColumn("_q", to_qty(F.col("ship_qty")))
-    item = q.withColumn("item_total", F.sum("_q").over(Window.partitionBy("doc_id", "vendor_part")))
+    item = q.withColumn("item_total", F.sum("_q").over(Window.partitionBy("doc_id", "vendor_part")).cast(QTY_TYPE))
     lots = (q.filter(F.col("lot_part").isNotNull())
-            .groupBy("doc_id", "vendor_part", "lot_part").agg(F.sum("_q").alias("lot_total"))
+            .groupBy("doc_id", "vendor_part", "lot_part").agg(F.sum("_q").cast(QTY_TYPE).alias("lot_total"))
             .select(F.col("doc_id").alias("_d"), F.col("vendor_part").alias("_vp"), F.col("lot_part").alias("_lp"),
                     "lot_total"))
     joined = item.join(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradehub.functions.columns import normalize_uom, to_qty
+from tradehub.functions.columns import QTY_TYPE, normalize_uom, to_qty
 from tradehub.operators import rules
 from tradehub.operators import shred
 from tradehub.plans.common import parsed
@@ -45,7 +45,7 @@ def adjustment_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 def totals(lines: DataFrame) -> DataFrame:
     """Signed quantity of each line with a lot, counted once, and the document total of such lines."""
     x = lines.filter(F.array_size("lot_refs") > 0).select("doc_id", "line_number", to_qty(F.col("qty")).alias("quantity"))
-    t = x.groupBy("doc_id").agg(F.sum("quantity").alias("doc_total"))
+    t = x.groupBy("doc_id").agg(F.sum("quantity").cast(QTY_TYPE).alias("doc_total"))
     return x.join(t, "doc_id")
 
 
