@@ -284,3 +284,249 @@ def shipped_totals(rows):
         out[key] = (item_total, lot_total)
         del ship_qty
     return out
+
+
+# ------------------------------------------------------------ lookups
+
+
+def _min(vals):
+    vals = [v for v in vals if v is not None]
+    return min(vals) if vals else None
+
+
+def resolve_customer(rows, accounts, sites):
+    heads = order_headers(rows)
+    ship_flag = {s["account_id"] for s in sites if s["ship_to_flag"] in ("P", "Y")}
+    bill = {s["account_id"] for s in sites if s["site_use_code"] == "BILL_TO"}
+    out = {}
+    for doc_id, h in heads.items():
+        partner = h[0]
+        accts = [a for a in accounts if partner is not None and a["partner_code"] == partner]
+        ship = [a for a in accts if a["account_id"] in ship_flag]
+        best = min(ship, key=lambda a: a["account_id"]) if ship else None
+        acct_no = _min([a["account_number"] for a in accts if a["account_id"] in bill])
+        out[doc_id] = (partner, best["party_number"] if best else None, best["party_name"] if best else None, acct_no)
+    return out
+
+
+def resolve_ship_to(rows, accounts, sites, lookups):
+    out = {}
+    site_party = {}
+    for s in sites:
+        site_party.setdefault(s["site_number"], []).append(s["party_site_id"])
+
+    def via_lookup(key):
+        if key is None:
+            return None
+        nums = [r["site_number"] for r in lookups if r["lookup_type"] == "MULTI_LOCATION" and r["match_key"] == key]
+        n = _min(nums)
+        return _min(site_party.get(n, [])) if n is not None else None
+
+    for doc_id, root, _ in parsed_docs(rows, "850"):
+        h = root.find("Header")
+        h = h if h is not None else ET.Element("Header")
+        oh = h.find("OrderHeader")
+        partner, vendor = text(oh, "TradingPartnerId"), text(oh, "Vendor")
+        st, bs, by = first_addr(h, "ST"), first_addr(h, "BS"), first_addr(h, "BY")
+        loc = st if st is not None else (bs if bs is not None else by)
+        sref = first(h.findall("References"), lambda e: text(e, "Description") == "BUYER VENDOR SUFFIX")
+        sfx = text(sref, "ReferenceID")
+        acct_ids = {a["account_id"] for a in accounts if partner is not None and a["partner_code"] == partner}
+        ship_sites = [s for s in sites if s["account_id"] in acct_ids and s["site_use_code"] == "SHIP_TO"]
+
+        def by_code(code):
+            if code is None:
+                return None
+            return _min([s["party_site_id"] for s in ship_sites if s["location_code"] == code])
+        tiers = [
+            via_lookup(loc + sfx) if loc is not None and sfx is not None else None,
+            via_lookup(loc + vendor[-3:]) if loc is not None and vendor is not None and len(vendor) >= 3 else None,
+            via_lookup(loc),
+            by_code(st),
+            by_code(bs) if by_code(bs) is not None else by_code(by),
+        ]
+        hit = next(((v, i) for i, v in enumerate(tiers, 1) if v is not None), (None, None))
+        out[doc_id] = hit
+    return out
+
+
+def resolve_bill_to(rows, accounts, sites):
+    out = {}
+    heads = order_headers(rows)
+    for doc_id, h in heads.items():
+        partner, bt = h[0], h[7]
+        acct_ids = {a["account_id"] for a in accounts if partner is not None and a["partner_code"] == partner}
+        cand = [s for s in sites if s["account_id"] in acct_ids and s["site_use_code"] == "BILL_TO"]
+        t1 = _min([s["site_use_id"] for s in cand if bt is not None and s["location_code"] == bt])
+        t2 = _min([s["site_use_id"] for s in cand if s["location_code"] is not None])
+        out[doc_id] = (t1, 1) if t1 is not None else ((t2, 2) if t2 is not None else (None, None))
+    return out
+
+
+def resolve_item(rows, accounts, sites, items, xrefs):
+    heads = order_headers(rows)
+    item_numbers = {i["item_number"] for i in items}
+    number_of = {}
+    for i in items:
+        number_of[i["item_id"]] = _min([number_of.get(i["item_id"]), i["item_number"]])
+    ship_accts = {s["account_id"] for s in sites if s["site_use_code"] == "SHIP_TO"}
+
+    def xref(sub, code, parties=None):
+        if code is None or code == "":
+            return None
+        ids = [x["item_id"] for x in xrefs if x["sub_type"] == sub and x["cross_reference"] == code
+               and (parties is None or x["party_id"] in parties)]
+        return _min([number_of.get(i) for i in ids])
+    out = {}
+    for (doc_id, n), ln in order_lines(rows).items():
+        partner = heads[doc_id][0]
+        buyer, vendor, gtin, upc, pkg = ln[1], ln[2], ln[3], ln[4], ln[5]
+        parties = {a["party_id"] for a in accounts
+                   if partner is not None and a["partner_code"] == partner and a["account_id"] in ship_accts}
+        tiers = [
+            vendor if vendor not in (None, "") and vendor in item_numbers else None,
+            xref("CUSTOMER_ITEM", buyer, parties),
+            xref("GTIN", gtin), xref("UPC", upc), xref("UPC", pkg),
+            xref("CUSTOMER_ITEM", upc), xref("CUSTOMER_ITEM", pkg), xref("CUSTOMER_ITEM", gtin),
+        ]
+        hit = next(((v, i) for i, v in enumerate(tiers, 1) if v is not None), None)
+        if hit is None:
+            hit = (vendor if vendor is not None else buyer, 0)
+        out[(doc_id, n)] = hit
+    return out
+
+
+def _names_min(names):
+    named = [n for n in (names or []) if n["language"] is not None]
+    if not named:
+        return None
+    return min(named, key=lambda n: n["language"])["name"]
+
+
+def resolve_warehouse(rows, orgs):
+    out = {}
+    sh = shipment_headers(rows)
+    for doc_id, h in sh.items():
+        partner, loc = h[0], h[3]
+        ids = [o["org_id"] for o in orgs if partner is not None and loc is not None
+               and o["partner_code"] == partner and o["location_code"] == loc]
+        out[doc_id] = ("945", _min(ids), None)
+    for doc_id, root, _ in parsed_docs(rows, "947"):
+        partner = text(root, "Header/HeaderOrder/TradingPartnerId")
+        loc = text(root.find("Header/Address"), "AddressLocationNumber")
+        match = [o for o in orgs if partner is not None and loc is not None
+                 and o["partner_code"] == partner and o["location_code"] == loc]
+        oid = _min([o["org_id"] for o in match])
+        name = _names_min(next(o["names"] for o in match if o["org_id"] == oid)) if oid is not None else None
+        out[doc_id] = ("947", oid, name)
+    return out
+
+
+def resolve_receipt_orgs(rows, orgs, deliveries):
+    out = {}
+    loc_of = {o["org_id"]: o["location_code"] for o in orgs}
+    for doc_id, h in receipt_headers(rows).items():
+        partner, shipment, st, sf = h[0], h[1], h[3], h[4]
+        dorgs = [d["org_id"] for d in deliveries if shipment is not None and d["delivery_name"] == shipment]
+
+        def find(loc):
+            if loc is None:
+                return None
+            direct = _min([o["org_id"] for o in orgs if partner is not None
+                           and o["partner_code"] == partner and o["location_code"] == loc])
+            if direct is not None:
+                return direct
+            return _min([d for d in dorgs if loc_of.get(d) == loc])
+        out[doc_id] = (find(st), find(sf))
+    return out
+
+
+def resolve_receipt_lot(rows):
+    out = {}
+    for doc_id, root, _ in parsed_docs(rows, "944"):
+        direct = [li for ol in root.findall("OrderLevel") for li in ol.findall("LineItem")]
+        packed = [li for ol in root.findall("OrderLevel") for op in ol.findall("OrderPack")
+                  for li in op.findall("LineItem")]
+        for n, li in enumerate(direct + packed, 1):
+            own = first_ref(li)
+            nested = None
+            for child in li:
+                if child.tag == "References":
+                    continue
+                for r in child.iter("References"):
+                    if text(r, "ReferenceQual") == "LT":
+                        nested = text(r, "ReferenceID")
+                        break
+                if nested is not None:
+                    break
+            wh = text(li.find("ItemDetail"), "WarehouseLotID")
+            if own is not None:
+                out[(doc_id, n)] = (own, "REFERENCE")
+            elif nested is not None:
+                out[(doc_id, n)] = (nested, "NESTED")
+            elif wh is not None:
+                out[(doc_id, n)] = (wh, "WAREHOUSE")
+            else:
+                out[(doc_id, n)] = (None, None)
+    return out
+
+
+def match_fulfillment(rows, orgs, items, orders, lines, deliveries):
+    wh = resolve_warehouse(rows, orgs)
+    out = {}
+    for key, ln in shipment_lines(rows).items():
+        doc_id = key[0]
+        org = wh[doc_id][1]
+        vendor, order_no = ln[4], ln[0]
+        item_ids = sorted({i["item_id"] for i in items if org is not None and vendor is not None
+                           and i["item_number"] == vendor and i["org_id"] == org})
+        combos = []
+        for item_id in item_ids:
+            hs = [o for o in orders if order_no is not None and o["source_order_number"] == order_no
+                  and o["status"] == "OPEN" and o["canceled_flag"] == "N" and o["cancel_request_date"] is None
+                  and o["flex_context"] == "EDI"]
+            if not hs:
+                combos.append((item_id, None, None, None, None, None))
+                continue
+            for h in hs:
+                ls = [sl for sl in lines if sl["header_id"] == h["header_id"] and sl["item_id"] == item_id]
+                if not ls:
+                    combos.append((item_id, h["header_id"], None, None, None, h["override_flag"]))
+                    continue
+                for sl in ls:
+                    ds = [d for d in deliveries if d["line_id"] == sl["line_id"] and d["fulfill_status"] is not None
+                          and d["fulfill_status"] != "CANCELED" and d["released_status"] == "R"]
+                    if not ds:
+                        combos.append((item_id, h["header_id"], sl["line_id"], None, sl["ordered_qty"],
+                                       h["override_flag"]))
+                    for d in ds:
+                        combos.append((item_id, h["header_id"], sl["line_id"], d["delivery_detail_id"],
+                                       sl["ordered_qty"], h["override_flag"]))
+        if not combos:
+            combos = [(None, None, None, None, None, None)]
+        return_key = (lambda c: (c[1] is not None, c[1] or 0, c[2] is not None, c[2] or 0,
+                                 c[3] is not None, c[3] or 0))
+        combos.sort(key=return_key)
+        for m, c in enumerate(combos, 1):
+            out[key + (m,)] = c
+    return out
+
+
+def reconcile_line_numbers(rows, orders, lines):
+    out = {}
+    by_doc_order: dict = {}
+    for key, ln in shipment_lines(rows).items():
+        if ln[0] is None:
+            continue
+        seq = ln[3]
+        s = by_doc_order.setdefault((key[0], ln[0]), set())
+        if seq is not None and seq.strip().lstrip("+-").isdigit():
+            s.add(int(seq.strip()))
+    for (doc_id, order_no), shipped in by_doc_order.items():
+        hs = [o["header_id"] for o in orders if o["source_order_number"] == order_no]
+        hid = min(hs) if hs else None
+        ordered = {sl["line_number"] for sl in lines if hid is not None and sl["header_id"] == hid}
+        for n in shipped | ordered:
+            status = "MATCHED" if n in shipped and n in ordered else ("ONLY_ORDERED" if n in ordered else "ONLY_SHIPPED")
+            out[(doc_id, order_no, n)] = status
+    return out

@@ -45,6 +45,9 @@ def match_lines(lines: DataFrame, headers: DataFrame, items: DataFrame, orders:
                 deliveries: DataFrame) -> DataFrame:
     """Left chain: item -> open EDI order -> order line by item -> released, live delivery line.
 
+    A step is tried only when the one before it matched, so an unmatched line
+    keeps one row with nulls from its first missing step on.
+
     Each right side is filtered and reduced before its join, so only real
     one-to-many matches multiply rows; ``match_no`` numbers them.
     """
@@ -60,7 +63,7 @@ def match_lines(lines: DataFrame, headers: DataFrame, items: DataFrame, orders:
     x = lines.join(headers.select("doc_id", "org_id"), "doc_id", "left")
     x = x.join(item, (x["vendor_part"] == item["item_number"]) & (x["org_id"] == item["org_id"]), "left") \
         .drop(item["org_id"]).drop("item_number")
-    x = x.join(open_orders, x["order_number"] == F.col("_son"), "left").drop("_son")
+    x = x.join(open_orders, (x["order_number"] == F.col("_son")) & x["item_id"].isNotNull(), "left").drop("_son")
     x = x.join(ol, (F.col("_lh") == F.col("header_id")) & (F.col("_li") == F.col("item_id")), "left").drop("_lh", "_li")
     x = x.join(dl, F.col("_dl") == F.col("line_id"), "left").drop("_dl")
     w = Window.partitionBy(*KEYS).orderBy(F.col("header_id").asc_nulls_first(), F.col("line_id").asc_nulls_first(),
