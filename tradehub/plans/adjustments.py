@@ -15,9 +15,7 @@ ADJUSTMENT_TIME = "T08:00:00-05:00"
 
 
 def _lines(spark: SparkSession, data_dir: str, pending_only: bool = False) -> DataFrame:
-    docs = parsed(spark, data_dir, "947")
-    if pending_only:
-        docs = docs.filter(F.col("flag").isin("N", "R"))
+    docs = parsed(spark, data_dir, "947", flags=("N", "R") if pending_only else None)
     return shred.adjustment_lines(docs)
 
 
@@ -53,7 +51,8 @@ def adjustment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(_lines(spark, data_dir)).select("doc_id", "line_number", "quantity", "doc_total")
 
 
-def transaction_rows(lines: DataFrame) -> DataFrame:
+def transaction_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Inventory transaction columns of each line, plus the ``keep`` columns."""
     q = to_qty(F.col("qty"))
     kind = F.when(q > 0, F.lit("Account Alias Receipt")).when(q < 0, F.lit("Account Alias Issue"))
     return lines.select(
@@ -65,6 +64,7 @@ def transaction_rows(lines: DataFrame) -> DataFrame:
         F.lit("EDI").alias("source_code"),
         F.lit(1).alias("transaction_mode"),
         F.lit("AVAILABLE").alias("subinventory"),
+        *keep,
     )
 
 
@@ -107,12 +107,17 @@ def validate_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_inventory_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending adjustments -> one inventory transaction per line, with its lots and messages."""
+    """Pending adjustments -> one inventory transaction per line, with its lots and messages.
+
+    Validation, transaction columns and the lot list are all computed on the
+    same line row, so the only join is the broadcast warehouse lookup.
+    """
     lines = _lines(spark, data_dir, pending_only=True)
-    v = validate(lines, orgs(spark, data_dir)).select("doc_id", "line_number", "org_id", "org_name", "error_code",
-                                                      "error_message", "document_id", "vendor_part")
-    lot_list = (lots(lines).groupBy("doc_id", "line_number")
-                .agg(F.array_sort(F.collect_list(F.struct("lot_pos", "lot_number", "lot_date"))).alias("lots")))
-    return (transaction_rows(lines).join(v, ["doc_id", "line_number"])
-            .join(lot_list, ["doc_id", "line_number"], "left")
+    checked = validate(lines, orgs(spark, data_dir))
+    lot_list = F.transform("lot_refs", lambda r, i: F.struct((i + 1).cast("int").alias("lot_pos"),
+                                                             r["ReferenceID"].alias("lot_number"),
+                                                             r["Date"].alias("lot_date")))
+    with_lots = checked.withColumn("lots", F.when(F.array_size("lot_refs") > 0, lot_list))
+    return (transaction_rows(with_lots, keep=("org_id", "org_name", "error_code", "error_message", "document_id",
+                                              "vendor_part", "lots"))
             .withColumn("flag", F.lit("N")))

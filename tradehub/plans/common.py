@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehub.operators import shred
-from tradehub.session import apply_conf
-from tradehub.sources.tables import table
+from tradehub.session import apply_conf, materialize
+from tradehub.sources.tables import spread, table
 
 DEFAULT_AS_OF = "2024-07-01 00:00:00"
 DEFAULT_RUN_ID = "100000001"
@@ -15,12 +15,23 @@ DEFAULT_RUN_ID = "100000001"
 
 def raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_conf(spark)
-    return table(spark, data_dir, "edi_documents")
-
-
-def parsed(spark: SparkSession, data_dir: str, doc_type: str) -> DataFrame:
-    """Parseable documents of one type with their tree in ``doc``."""
-    return shred.parseable(raw_documents(spark, data_dir), doc_type)
+    return spread(table(spark, data_dir, "edi_documents"), "doc_id")
+
+
+def parsed(spark: SparkSession, data_dir: str, doc_type: str, flags: tuple[str, ...] | None = None,
+           reuse: bool = False) -> DataFrame:
+    """Parseable documents of one type with their tree in ``doc``.
+
+    ``flags`` keeps only documents in those states; the filter reaches the
+    Parquet scan, so other documents are never parsed.  ``reuse`` writes the
+    parsed rows once (see ``materialize``) for jobs that read them in several
+    branches; single-branch jobs stream straight from the scan.
+    """
+    raw = raw_documents(spark, data_dir)
+    if flags:
+        raw = raw.filter(F.col("flag").isin(*flags))
+    docs = shred.parseable(raw, doc_type)
+    return materialize(docs) if reuse else docs
 
 
 def as_of_ts(as_of: str) -> Column:

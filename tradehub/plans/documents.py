@@ -11,6 +11,7 @@ from tradehub.operators import shred
 from tradehub.operators import state
 from tradehub.operators.doc_schemas import DOC_TYPES
 from tradehub.plans.common import DEFAULT_AS_OF, DEFAULT_RUN_ID, as_of_ts, raw_documents
+from tradehub.session import materialize
 from tradehub.sources.store import publish
 
 PENDING = ("N", "R")
@@ -94,7 +95,7 @@ def shred_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_documents(spark, data_dir)
     out = None
     for t in DOC_TYPES:
-        for section, df in shred.shred_sections(shred.parseable(raw, t)).items():
+        for section, df in shred.shred_sections(materialize(shred.parseable(raw, t))).items():
             pos = [c for c in df.columns if c.endswith("_pos")]
             leaves = [c for c in df.columns if c != "doc_id" and c not in pos]
             x = df.select(
@@ -130,7 +131,7 @@ def rule_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_documents_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop shipments without a ship date from every staged section; return remaining lines."""
-    docs = shred.parseable(raw_documents(spark, data_dir), "945")
+    docs = materialize(shred.parseable(raw_documents(spark, data_dir), "945"))
     sections = {"header": shred.shipment_headers(docs), "line": shred.shipment_lines(docs)}
     dropped = sections["header"].filter(F.col("ship_date").isNull()).select("doc_id")
     kept = shred.drop_documents(sections, dropped)

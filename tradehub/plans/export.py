@@ -14,7 +14,7 @@ from tradehub.sources.tables import table
 
 def export_orders(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
     headers, lines = orders.process_orders(
-        parsed(spark, data_dir, "850"), orders._accounts(spark, data_dir), table(spark, data_dir, "customer_sites"),
+        parsed(spark, data_dir, "850", flags=orders.PENDING, reuse=True), orders._accounts(spark, data_dir), table(spark, data_dir, "customer_sites"),
         table(spark, data_dir, "location_lookups"), table(spark, data_dir, "inv_items"),
         table(spark, data_dir, "item_xrefs"), as_of)
     h = headers.filter(F.col("flag").isin("N", "P")).drop("flag")

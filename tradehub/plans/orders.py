@@ -249,7 +249,7 @@ def resolve_ship_to(headers: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def resolve_ship_to_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = parsed(spark, data_dir, "850")
+    docs = parsed(spark, data_dir, "850", reuse=True)
     h = shred.order_headers(docs).join(
         docs.select("doc_id", _vendor_suffix(F.col("doc.Header.References")).alias("sfx")), "doc_id")
     lookup = ship_to_lookup(_accounts(spark, data_dir), table(spark, data_dir, "customer_sites"),
@@ -375,7 +375,7 @@ def process_purchase_orders(spark: SparkSession, data_dir: str, as_of: str = DEF
     Orders without lines keep one row with NULL line fields.
     """
     headers, lines = process_orders(
-        parsed(spark, data_dir, "850"), _accounts(spark, data_dir), table(spark, data_dir, "customer_sites"),
+        parsed(spark, data_dir, "850", flags=PENDING, reuse=True), _accounts(spark, data_dir), table(spark, data_dir, "customer_sites"),
         table(spark, data_dir, "location_lookups"), table(spark, data_dir, "inv_items"),
         table(spark, data_dir, "item_xrefs"), as_of)
     h = headers.select(

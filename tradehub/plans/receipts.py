@@ -79,7 +79,7 @@ def receipt_line_rows(headers: DataFrame, lines: DataFrame, as_of: str) -> DataF
 
 
 def receipt_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF[:10]) -> DataFrame:
-    docs = parsed(spark, data_dir, "944")
+    docs = parsed(spark, data_dir, "944", reuse=True)
     return receipt_line_rows(shred.receipt_headers(docs), shred.receipt_lines(docs), as_of)
 
 
@@ -106,7 +106,7 @@ def validate_receipt_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def validate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = parsed(spark, data_dir, "944")
+    docs = parsed(spark, data_dir, "944", reuse=True)
     v = validate_receipt_lines(shred.receipt_headers(docs), shred.receipt_lines(docs))
     return v.select("doc_id", "line_number", "header_fails", "line_fails", "error_code")
 
@@ -116,7 +116,7 @@ def process_transfer_receipts(spark: SparkSession, data_dir: str, as_of: str = D
 
     One row per receipt line carrying its header's resolved organisations.
     """
-    docs = parsed(spark, data_dir, "944").filter(F.col("flag").isin("N", "R"))
+    docs = parsed(spark, data_dir, "944", flags=("N", "R"), reuse=True)
     headers = shred.receipt_headers(docs)
     lines = shred.receipt_lines(docs)
     hdr = receipt_orgs(headers, orgs(spark, data_dir), table(spark, data_dir, "delivery_details"))

@@ -72,9 +72,7 @@ def match_lines(lines: DataFrame, headers: DataFrame, items: DataFrame, orders:
 
 
 def _inputs(spark: SparkSession, data_dir: str, pending_only: bool = False):
-    docs = parsed(spark, data_dir, "945")
-    if pending_only:
-        docs = docs.filter(F.col("flag").isin("N", "R"))
+    docs = parsed(spark, data_dir, "945", flags=("N", "R") if pending_only else None, reuse=True)
     headers = headers_with_org(shred.shipment_headers(docs), orgs(spark, data_dir))
     lines = shred.shipment_lines(docs)
     matched = match_lines(lines, headers, table(spark, data_dir, "inv_items"), table(spark, data_dir, "sales_orders"),

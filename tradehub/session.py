@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock arithmetic, adaptive execution
 # (runtime broadcast of small sides, partition coalescing, skew-join splits).
@@ -49,3 +49,15 @@ def storage_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(cp)
         cp = sc.getCheckpointDir()
     return cp.rstrip("/") + "/tradehub"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where one expensive intermediate (a parsed document tree) feeds
+    several branches of a job: each branch then reads the written rows
+    instead of re-running the parse.  A reliable checkpoint also cuts the
+    lineage, so a lost executor costs a re-read, not a re-parse.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

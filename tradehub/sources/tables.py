@@ -8,3 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder (``<data_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread CPU-heavy rows (whole documents or files) over every core.
+
+    A scan gets one task per file split; a table written as one large row
+    group yields a single split, and parsing its documents would then run in
+    one task.  When the scan has fewer splits than the session has cores, the
+    rows are hash-partitioned by ``key`` (unique per row, so no skew, and the
+    same placement on a retry).  A scan over many files already has enough
+    splits and is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

@@ -59,10 +59,10 @@ class Replicator:
             for name in sorted({r[0] for r in mine.filter(F.col("mode").isNotNull()).select("replica").distinct()
                                 .collect()} & set(REPLICAS)):
                 spec = REPLICAS[name]
-                _, _, after = rep.apply_routed(self.current(name),
-                                               rep.routed_files(files, name, "EXTRACT", mine),
-                                               rep.routed_files(files, name, "KEYS", mine), spec)
-                self.replica(name).write(after)
+                _, marked = rep.apply_routed(self.current(name),
+                                             rep.routed_files(files, name, "EXTRACT", mine),
+                                             rep.routed_files(files, name, "KEYS", mine), spec)
+                self.replica(name).write(marked.filter("_keep").drop("_keep"))
             done.add(m)
             self.ledger.write(self.spark.createDataFrame([(x,) for x in sorted(done)], "manifest string"))
 
@@ -80,7 +80,7 @@ class Replicator:
             base = table(self.spark, self.data_dir, name).select(*spec.column_names)
             src = rep.applied_extracts(rep.routed_files(files, name, "EXTRACT", entries), spec)
             from tradehub.operators.sync import upsert
-            out = out.unionByName(rep.stats_row(self.spark, name, base, src, upsert(base, src, spec.keys),
+            out = out.unionByName(rep.stats_after(name, base, src, upsert(base, src, spec.keys),
                                                 self.current(name)))
         return out
 
