@@ -46,6 +46,40 @@ def document_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count_if(F.col("flag").isin(*PENDING)).alias("backlog"), F.count("*").alias("total")))
 
 
+# The landing, backlog and retention jobs stated in SQL over the edi_documents
+# table, with the default run id and as-of time; tests compare the jobs with them.
+PENDING_DOCUMENTS_SQL = """
+SELECT doc_id, doc_type, flag, created_at
+FROM edi_documents
+WHERE flag IN ('N', 'R')
+"""
+
+DOCUMENT_BACKLOG_SQL = """
+SELECT doc_type,
+       count(*) FILTER (WHERE flag IN ('N', 'R')) AS backlog,
+       count(*) AS total
+FROM edi_documents
+GROUP BY doc_type
+"""
+
+LAND_DOCUMENTS_SQL = """
+SELECT doc_id, file_name, doc_type, xml,
+       '100000001' AS run_id,
+       TIMESTAMP '2024-07-01 00:00:00' AS landed_at,
+       'N' AS state,
+       CAST(NULL AS VARCHAR) AS error_code,
+       CAST(NULL AS VARCHAR) AS error_message
+FROM edi_documents
+"""
+
+PURGE_RAW_DOCUMENTS_SQL = """
+SELECT doc_id,
+       CAST(date_diff('day', CAST(created_at AS DATE), DATE '2024-07-01') AS INTEGER) AS age_days,
+       date_diff('day', CAST(created_at AS DATE), DATE '2024-07-01') > 90 AS purged
+FROM edi_documents
+"""
+
+
 def purge_raw_documents(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 90,
                         only_done: bool = False) -> DataFrame:
     return state.purge(raw_documents(spark, data_dir), as_of, days, only_done)

@@ -175,6 +175,16 @@ def requeue_failed_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     return requeue_recent(raw, as_of, days).select("doc_id", "age_days", "requeued")
 
 
+# Order retry stated in SQL (default as-of time, 30 days), for the tests.
+REQUEUE_FAILED_ORDERS_SQL = """
+SELECT doc_id,
+       CAST(date_diff('day', CAST(created_at AS DATE), DATE '2024-07-01') AS INTEGER) AS age_days,
+       date_diff('day', CAST(created_at AS DATE), DATE '2024-07-01') <= 30 AS requeued
+FROM edi_documents
+WHERE doc_type = '850' AND flag = 'E'
+"""
+
+
 def order_intake_report(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """New orders of one run with partner, PO number and customer name (no site needed)."""
     docs = parsed(spark, data_dir, "850").filter((F.col("run_id") == run_id) & (F.col("flag") == "N"))

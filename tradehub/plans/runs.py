@@ -33,3 +33,34 @@ def propagate_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     storage_root(spark)
     runs, updates = run_forest(spark, data_dir)
     return propagate_status(runs, updates)
+
+
+# The same roll-up stated in SQL for this forest, for the tests.  A nation
+# changes at each changed customer whose segment differs from the nation's
+# value before it; a region at each nation change that differs from the
+# region's value before it.  Each ends with its last change, else NEW.
+RUN_STATUS_SQL = """
+WITH c AS (
+    SELECT c_custkey AS k, c_nationkey AS nk, trim(c_mktsegment) AS s FROM customer
+), nation_events AS (
+    SELECT k, nk, s, lag(s, 1, 'NEW') OVER (PARTITION BY nk ORDER BY k) AS before
+    FROM c WHERE s IS NOT NULL AND s <> 'NEW' AND nk IN (SELECT n_nationkey FROM nation)
+), nation_changes AS (
+    SELECT e.k, e.nk, e.s, n.n_regionkey AS rk FROM nation_events e JOIN nation n ON n.n_nationkey = e.nk
+    WHERE e.s <> e.before
+), region_events AS (
+    SELECT k, rk, s, lag(s, 1, 'NEW') OVER (PARTITION BY rk ORDER BY k) AS before
+    FROM nation_changes WHERE rk IN (SELECT r_regionkey FROM region)
+), nation_final AS (
+    SELECT nk, arg_max(s, k) AS s FROM nation_changes GROUP BY nk
+), region_final AS (
+    SELECT rk, arg_max(s, k) AS s FROM region_events WHERE s <> before GROUP BY rk
+)
+SELECT 'R' || CAST(r.r_regionkey AS VARCHAR) AS run_id, coalesce(f.s, 'NEW') AS status
+FROM region r LEFT JOIN region_final f ON f.rk = r.r_regionkey
+UNION ALL
+SELECT 'N' || CAST(n.n_nationkey AS VARCHAR), coalesce(f.s, 'NEW')
+FROM nation n LEFT JOIN nation_final f ON f.nk = n.n_nationkey
+UNION ALL
+SELECT 'C' || CAST(c_custkey AS VARCHAR), trim(c_mktsegment) FROM customer
+"""
