@@ -530,3 +530,369 @@ def reconcile_line_numbers(rows, orders, lines):
             status = "MATCHED" if n in shipped and n in ordered else ("ONLY_ORDERED" if n in ordered else "ONLY_SHIPPED")
             out[(doc_id, order_no, n)] = status
     return out
+
+
+# ------------------------------------------------------------ versions, rows, rules, state
+
+PENDING = ("N", "R")
+MISMATCH = "PRE_VALIDATION_MISMATCH_ERROR"
+PRE = "PRE_VALIDATION_ERROR"
+UOM = {"CA": "CS", "LB": "LBS"}
+ORDER_UOM = {"CA": "CS"}
+
+
+def norm_uom(u, mapping=UOM):
+    if u is None:
+        return None
+    v = u.strip(" ").upper()
+    return mapping.get(v, v)
+
+
+def keyed_orders(rows):
+    out = []
+    heads = order_headers(rows)
+    for doc_id, root, r in parsed_docs(rows, "850"):
+        partner, po = heads[doc_id][0], heads[doc_id][1]
+        if partner is not None and po is not None:
+            out.append((doc_id, partner, po, r))
+    return out
+
+
+def latest_order_headers(rows):
+    groups: dict = {}
+    for doc_id, partner, po, r in keyed_orders(rows):
+        if r["flag"] in PENDING:
+            groups.setdefault((partner, po), []).append((r["created_at"], doc_id))
+    return {k: (max(v)[1], max(v)[0], len(v)) for k, v in groups.items()}
+
+
+def latest_order_lines(rows):
+    lines = order_lines(rows)
+    best: dict = {}
+    for doc_id, partner, po, r in keyed_orders(rows):
+        if r["flag"] not in PENDING:
+            continue
+        for (d, n), ln in lines.items():
+            if d != doc_id:
+                continue
+            cand = (r["created_at"], doc_id, ln[2], ln[6])
+            k = (partner, po, n)
+            if k not in best or cand[:2] > best[k][:2]:
+                best[k] = cand
+    return {k: (v[1], v[2], v[3]) for k, v in best.items()}
+
+
+def supersede_orders(rows):
+    docs = keyed_orders(rows)
+    win = {}
+    for doc_id, partner, po, r in docs:
+        c = (r["created_at"], doc_id)
+        win[(partner, po)] = max(win.get((partner, po), c), c)
+    out = {}
+    for doc_id, partner, po, r in docs:
+        new = "D" if win[(partner, po)][1] != doc_id and r["flag"] in ("N", "P") else r["flag"]
+        out[doc_id] = (partner, po, r["flag"], new)
+    return out
+
+
+def close_batch(rows):
+    out = {}
+    for r in rows:
+        if r["flag"] in PENDING:
+            _, err = parse(r["xml"], r["doc_type"])
+            out[r["doc_id"]] = (r["flag"], "Y" if err is None else "E", err)
+    return out
+
+
+def normalize_units(rows):
+    out = {}
+    for (d, n), v in order_lines(rows).items():
+        out[(d, str(n))] = ("850", v[7], norm_uom(v[7], ORDER_UOM))
+    for (d, n), v in receipt_lines(rows).items():
+        out[(d, str(n))] = ("944", v[3], norm_uom(v[3]))
+    for k, v in shipment_lines(rows).items():
+        out[(k[0], ".".join(str(x) for x in k[1:]))] = ("945", v[7], norm_uom(v[7]))
+    for (d, n), v in adjustments(rows).items():
+        out[(d, str(n))] = ("947", v[7], norm_uom(v[7]))
+    return out
+
+
+def order_header_rows(rows):
+    out = {}
+    for d, h in order_headers(rows).items():
+        tid = "".join(x for x in (h[0], h[1]) if x is not None) or None
+        out[d] = (h[0], h[1], tid, h[3], h[3], h[6], "EDI", "USD", "EDI_ORDER", True, False, False, False)
+    return out
+
+
+def order_line_rows(rows, stamp="0000"):
+    heads = order_headers(rows)
+    out = {}
+    for (d, n), ln in order_lines(rows).items():
+        po = heads[d][1]
+        lid = "".join(x for x in (po, stamp, str(n)) if x is not None)
+        out[(d, n)] = (lid, lid, "1", "ORDER", ln[1], ln[5], ln[3], ln[4], ln[8], qty(ln[6]), norm_uom(ln[7], ORDER_UOM))
+    return out
+
+
+def receipt_rows(rows, as_of_date="2024-07-01"):
+    heads = receipt_headers(rows)
+    out = {}
+    for (d, n), ln in receipt_lines(rows).items():
+        h = heads[d]
+        date_ = (h[2] if h[2] is not None else as_of_date) + "T08:00:00+00:00"
+        out[(d, n)] = (date_, h[1], h[3], h[4], qty(ln[2]), norm_uom(ln[3]), "RECEIVE", "DELIVER", "TRANSFER ORDER",
+                       "AVAILABLE", "RCV", "STD")
+    return out
+
+
+def shipment_header_rows(rows, stamp="20240701000000"):
+    from datetime import datetime, timezone
+    from zoneinfo import ZoneInfo
+    out = {}
+    for d, h in shipment_headers(rows).items():
+        shipment = None if h[1] is None else f"{h[1]}_{stamp}"
+        w = qty(h[5])
+        central = None
+        if h[2] is not None and re_date(h[2]):
+            try:
+                t = datetime.fromisoformat(h[2]).replace(tzinfo=timezone.utc).astimezone(ZoneInfo("America/Chicago"))
+                off = t.utcoffset().total_seconds()
+                sign = "-" if off < 0 else "+"
+                off = abs(int(off))
+                central = t.strftime("%Y-%m-%dT%H:%M:%S") + f"{sign}{off // 3600:02d}:{off % 3600 // 60:02d}"
+            except ValueError:
+                central = None
+        out[d] = (shipment, shipment, shipment, w if w is not None else Decimal("0.000000"), "LBS", central,
+                  "CreateAndConfirmShipment")
+    return out
+
+
+def re_date(t):
+    import re
+    return re.fullmatch(r"\d{4}-\d{2}-\d{2}", t) is not None
+
+
+def adjustment_rows(rows):
+    out = {}
+    for (d, n), v in adjustments(rows).items():
+        q = qty(v[6])
+        kind = None if q is None or q == 0 else ("Account Alias Receipt" if q > 0 else "Account Alias Issue")
+        out[(d, n)] = (q, kind, None if v[2] is None else v[2] + "T08:00:00-05:00", norm_uom(v[7]), "EDI", 1,
+                       "AVAILABLE")
+    return out
+
+
+def adjustment_lot_refs(rows):
+    """{(doc_id, line): [(ReferenceID, Date)]} of LT references."""
+    out = {}
+    for doc_id, root, _ in parsed_docs(rows, "947"):
+        for n, li in enumerate(root.findall("LineItem"), 1):
+            out[(doc_id, n)] = [(text(r, "ReferenceID"), text(r, "Date")) for r in li.findall("References")
+                                if text(r, "ReferenceQual") == "LT"]
+    return out
+
+
+def adjustment_lots(rows):
+    lines = adjustments(rows)
+    out = {}
+    for (d, n), refs in adjustment_lot_refs(rows).items():
+        for p, (num, dt) in enumerate(refs, 1):
+            out[(d, n, p)] = (num, dt, qty(lines[(d, n)][6]), lines[(d, n)][2])
+    return out
+
+
+def adjustment_totals(rows):
+    lines = adjustments(rows)
+    refs = adjustment_lot_refs(rows)
+    with_lot = {k: qty(v[6]) for k, v in lines.items() if refs[k]}
+    out = {}
+    for (d, n), q in with_lot.items():
+        vals = [v for (d2, _), v in with_lot.items() if d2 == d and v is not None]
+        out[(d, n)] = (q, sum(vals) if vals else None)
+    return out
+
+
+def validate_orders(rows):
+    dates = pivot_dates(rows)
+    out = {}
+    for d, h in order_header_rows(rows).items():
+        no_dates = all(x is None for x in dates[d])
+        no_tid = h[2] is None
+        out[d] = (PRE if no_dates or no_tid else None, no_dates, no_tid)
+    return out
+
+
+def validate_receipts(rows):
+    heads = receipt_headers(rows)
+    lots = resolve_receipt_lot(rows)
+    out = {}
+    for (d, n), ln in receipt_lines(rows).items():
+        hf = heads[d][1] is None or heads[d][2] is None
+        lf = [name for name, v in (("ITEM", ln[1]), ("QUANTITY", ln[2]), ("UOM", ln[3]), ("LOT", lots[(d, n)][0]))
+              if v is None]
+        out[(d, n)] = (hf, lf, PRE if hf or lf else None)
+    return out
+
+
+def validate_adjustments(rows, orgs):
+    wh = resolve_warehouse(rows, orgs)
+    refs = adjustment_lot_refs(rows)
+    out = {}
+    for (d, n), v in adjustments(rows).items():
+        fails = [name for name, x in (("DOCUMENT_ID", v[1]), ("DATE", v[2]), ("PARTNER", v[0]), ("WAREHOUSE", wh[d][2]))
+                 if x is None]
+        lot_fails = sum(1 for num, dt in refs[(d, n)] if num is None or dt is None)
+        out[(d, n)] = (fails, lot_fails, PRE if fails or lot_fails else None)
+    return out
+
+
+def validate_shipments(rows, orgs, items, orders, lines, deliveries):
+    wh = resolve_warehouse(rows, orgs)
+    heads = shipment_headers(rows)
+    sl = shipment_lines(rows)
+    out = {}
+    for k, m in match_fulfillment(rows, orgs, items, orders, lines, deliveries).items():
+        d = k[0]
+        h, ln, org = heads[d], sl[k[:5]], wh[d][1]
+        fails = [n for n, x in (("SHIPMENT_ID", h[1]), ("SHIP_DATE", h[2]), ("PARTNER", h[0]), ("WAREHOUSE", org))
+                 if x is None]
+        field = [n for n, x in (("PART", ln[4]), ("QUANTITY", ln[6]), ("UOM", ln[7]), ("LOT", ln[11])) if x is None]
+        fails += field
+        if not field:
+            fails += [n for n, x in (("R_WAREHOUSE", org), ("ORDER", m[1]), ("DELIVERY_LINE", m[3]), ("ITEM", m[0]))
+                      if x is None]
+        out[k] = (fails, PRE if fails else None)
+    return out
+
+
+def classify_shipped_quantity(rows, orgs, items, orders, lines, deliveries):
+    sl = shipment_lines(rows)
+    number_of = {x["line_id"]: x["line_number"] for x in lines}
+    out = {}
+    for k, m in match_fulfillment(rows, orgs, items, orders, lines, deliveries).items():
+        ln = sl[k[:5]]
+        ship, ordered = qty(ln[6]), m[4] if m[4] is not None else Decimal(0)
+        qm = "Y" if ship is not None and ship == ordered else ("SHORT_SHIP" if ship is not None and ship < ordered
+                                                               else "OVER_SHIP")
+        num = number_of.get(m[2]) if m[2] is not None else None
+        seq = ln[3]
+        if seq is not None and num is not None and seq == str(num):
+            lm = "Y"
+        else:
+            lm = f"LINE MISMATCH: XML = {seq if seq is not None else 'null'} /  DLA = {num if num is not None else 'null'}"
+        out[k] = (qm, lm)
+    return out
+
+
+def quantity_mismatch_hold(rows, orgs, items, orders, lines, deliveries):
+    v = validate_shipments(rows, orgs, items, orders, lines, deliveries)
+    totals = shipped_totals(rows)
+    out = {}
+    for k, m in match_fulfillment(rows, orgs, items, orders, lines, deliveries).items():
+        if v[k][1] is not None:
+            continue
+        total, ordered, override = totals[k[:5]][0], m[4], m[5]
+        held = total is not None and ordered is not None and total != ordered and override in (None, "N")
+        out[k] = (total, ordered, held, MISMATCH if held else None)
+    return out
+
+
+def shipment_line_rows(rows, orgs, items, orders, lines, deliveries):
+    sl = shipment_lines(rows)
+    out = {}
+    for k, m in match_fulfillment(rows, orgs, items, orders, lines, deliveries).items():
+        if m[3] is None:
+            continue
+        ln = sl[k[:5]]
+        out[k[:5] + (m[3],)] = (ln[4], qty(ln[6]), norm_uom(ln[7]), ln[11], qty(ln[9]), qty(ln[10]), m[4],
+                                "AVAILABLE")
+    return out
+
+
+def reconciliation_summary(rows, orders, lines):
+    by: dict = {}
+    for (d, o, n), status in reconcile_line_numbers(rows, orders, lines).items():
+        by.setdefault((d, o), []).append((n, status))
+    out = {}
+    for k, v in by.items():
+        bad = sorted(x for x in v if x[1] != "MATCHED")
+        parts = [f"( F: {n if s == 'ONLY_ORDERED' else 'NULL'} -> X: {n if s == 'ONLY_SHIPPED' else 'NULL'})"
+                 for n, s in bad]
+        out[k] = (len(bad), " ; ".join(parts) if parts else None)
+    return out
+
+
+def business_keys(rows):
+    keys = set()
+    for d, h in order_headers(rows).items():
+        if h[0] is not None and h[1] is not None:
+            keys.add(("850", f"{h[0]}|{h[1]}"))
+    for d, h in receipt_headers(rows).items():
+        if h[1] is not None:
+            keys.add(("944", h[1]))
+    for d, h in shipment_headers(rows).items():
+        if h[1] is not None:
+            keys.add(("945", h[1]))
+    for (d, _), v in adjustments(rows).items():
+        if v[1] is not None:
+            keys.add(("947", v[1]))
+    for doc_id, root, _ in parsed_docs(rows, "947"):
+        did = text(root, "Header/HeaderOrder/DocumentId")
+        if did is not None:
+            keys.add(("947", did))
+    return keys
+
+
+def apply_acknowledgements(rows, acks):
+    known = business_keys(rows)
+    distinct = {a["ack_id"]: a for a in acks}
+    status = {}
+    for i, a in distinct.items():
+        if (a["doc_type"], a["doc_key"]) not in known:
+            status[i] = "UNKNOWN_KEY"
+        elif a["flag"] == "E" and a["error_code"] is None:
+            status[i] = "MISSING_CODE"
+        elif a["flag"] not in ("Y", "N", "E"):
+            status[i] = "BAD_FLAG"
+        else:
+            status[i] = "APPLIED"
+    latest = {}
+    for i, a in distinct.items():
+        if status[i] == "APPLIED" and a["level"] == "HEADER":
+            k = (a["doc_type"], a["doc_key"])
+            if k not in latest or (a["created_at"], i) > (latest[k]["created_at"], latest[k]["ack_id"]):
+                latest[k] = a
+    out = {}
+    for i, a in distinct.items():
+        ff = fc = None
+        if status[i] == "APPLIED" and a["level"] == "HEADER":
+            w = latest[(a["doc_type"], a["doc_key"])]
+            ff = w["flag"]
+            fc = w["error_code"] if w["flag"] == "E" else None
+        out[i] = (a["doc_type"], a["doc_key"], status[i], ff, fc)
+    return out
+
+
+def set_document_state(rows, acks):
+    latest = {}
+    for a in {a["ack_id"]: a for a in acks}.values():
+        if a["level"] == "STAGED" and a["doc_type"] == "945":
+            k = a["doc_key"]
+            if k not in latest or (a["created_at"], a["ack_id"]) > (latest[k]["created_at"], latest[k]["ack_id"]):
+                latest[k] = a
+    out = {}
+    for doc_id, root, _ in parsed_docs(rows, "945"):
+        sid = text(root, "Header/ShipmentHeader/ShipmentIdentification")
+        if sid not in latest:
+            continue
+        a = latest[sid]
+        levels = [ol for ol in root.findall("OrderLevel") if ol.find("OrderHeader") is not None]
+        packs = [p for ol in levels for p in ol.findall("PackLevel")]
+        items_ = [i for p in packs for i in p.findall("ItemLevel")]
+        n_lines = sum(len(i.findall("ShipmentLine")) for i in items_)
+        for section, n in (("header", 1), ("order", len(levels)), ("pack", len(packs)), ("item", len(items_)),
+                           ("line", n_lines)):
+            if n > 0:
+                out[(doc_id, section)] = (a["flag"], a["error_code"] if section == "header" else None)
+    return out
