@@ -16,10 +16,17 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings fixed when the Spark context starts: checkpoints the jobs write
+# (parsed document trees, roll-up levels) are removed once no longer referenced.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "tradehub", **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
+    for k, v in {**RECOMMENDED_CONF, **STARTUP_CONF, **conf}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     apply_conf(spark)
