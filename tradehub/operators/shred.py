@@ -57,9 +57,17 @@ def check_documents(raw: DataFrame) -> DataFrame:
 
 
 def parse_documents(raw: DataFrame, doc_type: str) -> DataFrame:
-    """Documents of one type with their parsed tree in ``doc`` plus the verdict."""
+    """Documents of one type with their parsed tree in ``doc`` plus the verdict.
+
+    The tree comes out of a one-element ``explode``: the optimizer keeps a
+    filter on a generated column above the generator, so the "parseable"
+    filter and the field reads share one parse.  A plain projection would let
+    the filter inline ``from_xml`` and push it to the scan, parsing each
+    document twice.
+    """
     docs = raw.filter(F.col("doc_type") == doc_type)
-    docs = docs.withColumn("doc", F.from_xml(F.col("xml"), schema_for(doc_type), XML_OPTIONS))
+    docs = docs.select("*", F.explode(F.array(F.from_xml(F.col("xml"), schema_for(doc_type), XML_OPTIONS)))
+                       .alias("doc"))
     ok, msg = _verdict(F.col("doc")[CORRUPT], root_element(F.col("xml")), F.col("doc_type"))
     return docs.withColumn("ok", ok).withColumn("error_message", msg)
 
