@@ -34,6 +34,19 @@ def land_documents(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN
     return land(raw_documents(spark, data_dir), run_id, as_of)
 
 
+def land_files(spark: SparkSession, paths: list[str], doc_type: str, run_id: str = DEFAULT_RUN_ID,
+               as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Land XML files straight from storage: one staging row per file, state N.
+
+    The document id is a 64-bit hash of the file's full path, so landing the
+    same files again gives the same ids, and copies under other names stay
+    separate documents.
+    """
+    from tradehub.sources.files import read_documents
+    docs = read_documents(spark, paths, doc_type).withColumn("doc_id", F.xxhash64(F.col("file_path")))
+    return land(docs.drop("file_path"), run_id, as_of)
+
+
 def pending_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents waiting for work: state exactly N or R."""
     return (raw_documents(spark, data_dir).filter(F.col("flag").isin(*PENDING))

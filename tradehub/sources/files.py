@@ -64,7 +64,7 @@ def _name(path: str) -> str:
 
 
 def read_documents(spark: SparkSession, paths: Sequence[str], doc_type: str) -> DataFrame:
-    """One row per XML file: ``file_name``, ``doc_type`` and the whole text in ``xml``."""
+    """One row per XML file: ``file_name``, ``file_path``, ``doc_type`` and the whole text in ``xml``."""
     return (spark.read.text(list(paths), wholetext=True)
-            .select(F.col("_metadata.file_name").alias("file_name"), F.lit(doc_type).alias("doc_type"),
-                    F.col("value").alias("xml")))
+            .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path"),
+                    F.lit(doc_type).alias("doc_type"), F.col("value").alias("xml")))

@@ -42,9 +42,14 @@ def run(spark: SparkSession, source_dir: str, file_glob: str = "edi_documents.pa
     schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{file_glob}").schema
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        staged, quarantined = stage(batch)
-        quarantine.write(quarantined, batch_id)
-        staging.write(staged, batch_id)
+        # Both writes read the same judged batch: keep it for the batch's lifetime only.
+        batch = batch.persist()
+        try:
+            staged, quarantined = stage(batch)
+            quarantine.write(quarantined, batch_id)
+            staging.write(staged, batch_id)
+        finally:
+            batch.unpersist()
 
     q = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
          .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
