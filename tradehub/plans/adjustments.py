@@ -20,6 +20,7 @@ def _lines(spark: SparkSession, data_dir: str, pending_only: bool = False) -> Da
 
 
 def shred_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per adjustment line with its document's header fields and its lot references."""
     return _lines(spark, data_dir).select(*shred.ADJUSTMENT_COLUMNS)
 
 
@@ -37,6 +38,7 @@ def lots(lines: DataFrame) -> DataFrame:
 
 
 def adjustment_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per lot reference of each adjustment line, with the line's quantity and the document date."""
     return lots(_lines(spark, data_dir))
 
 
@@ -48,6 +50,7 @@ def totals(lines: DataFrame) -> DataFrame:
 
 
 def adjustment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed quantity of each adjustment line that has a lot, and the document's total over such lines."""
     return totals(_lines(spark, data_dir)).select("doc_id", "line_number", "quantity", "doc_total")
 
 
@@ -69,6 +72,7 @@ def transaction_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def adjustment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory transactions of adjustment lines: receipt or issue by sign, dated, with unit and defaults."""
     return transaction_rows(_lines(spark, data_dir))
 
 
@@ -102,6 +106,7 @@ def validate(lines: DataFrame, orgs_df: DataFrame) -> DataFrame:
 
 
 def validate_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing document id, date, partner or warehouse per adjustment line, and incomplete lots."""
     return validate(_lines(spark, data_dir), orgs(spark, data_dir)).select(
         "doc_id", "line_number", "fails", "lot_fails", "error_code")
 

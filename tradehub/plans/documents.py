@@ -31,6 +31,7 @@ def land(raw: DataFrame, run_id: str, as_of: str) -> DataFrame:
 
 def land_documents(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One staging row per landed file, state N, stamped with the run and landing time."""
     return land(raw_documents(spark, data_dir), run_id, as_of)
 
 
@@ -95,6 +96,7 @@ FROM edi_documents
 
 def purge_raw_documents(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 90,
                         only_done: bool = False) -> DataFrame:
+    """Which raw documents fall outside the retention window (older than ``days`` calendar days)."""
     return state.purge(raw_documents(spark, data_dir), as_of, days, only_done)
 
 

@@ -33,11 +33,13 @@ def pivot_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concat_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's header references as one text: qualifier_id pairs in document order, joined by ' / '."""
     docs = parsed(spark, data_dir, "850")
     return docs.select("doc_id", agg.concat_references(F.col("doc.Header.References")).alias("references"))
 
 
 def concat_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line's charges and allowances as one text: amount, percent and rate of each, in order."""
     lines = shred.order_lines(parsed(spark, data_dir, "850"))
     return (lines.filter(F.col("charge_count") > 0)
             .select("doc_id", "line_number", agg.concat_charges(F.col("charges")).alias("charges")))
@@ -165,6 +167,7 @@ def supersede(orders: DataFrame) -> DataFrame:
 
 
 def supersede_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older pending versions of each purchase order become discarded when a newer one exists."""
     return supersede(_keyed_orders(spark, data_dir))
 
 
@@ -259,6 +262,7 @@ def resolve_ship_to(headers: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def resolve_ship_to_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship-to party site of each order through five lookup tiers, with the tier that answered."""
     docs = parsed(spark, data_dir, "850", reuse=True)
     h = shred.order_headers(docs).join(
         docs.select("doc_id", _vendor_suffix(F.col("doc.Header.References")).alias("sfx")), "doc_id")
@@ -282,6 +286,7 @@ def resolve_bill_to(headers: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def resolve_bill_to_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill-to site use of each order: by bill-to location, else any coded bill-to site of the partner."""
     h = shred.order_headers(parsed(spark, data_dir, "850"))
     lookup = bill_to_lookup(_accounts(spark, data_dir), table(spark, data_dir, "customer_sites"))
     return resolve_bill_to(h, lookup).select("doc_id", "bill_to_site_use_id", "tier")
@@ -318,6 +323,7 @@ def resolve_items(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def resolve_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item number of each order line through eight cross-reference tiers, defaulting to the part numbers."""
     docs = parsed(spark, data_dir, "850").withColumn("partner", F.col("doc.Header.OrderHeader.TradingPartnerId"))
     lines = shred.order_lines(docs, keep=("partner",))
     lookup = item_lookup(table(spark, data_dir, "inv_items"), table(spark, data_dir, "item_xrefs"),

@@ -16,10 +16,12 @@ RECEIPT_TIME = "T08:00:00+00:00"
 
 
 def shred_receipt_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per parseable receipt: partner, shipment id, receipt date, locations and counts."""
     return shred.receipt_headers(parsed(spark, data_dir, "944"))
 
 
 def shred_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per receipt line at either depth, direct lines numbered before packed ones."""
     return shred.receipt_lines(parsed(spark, data_dir, "944")).drop("nested_lt_reference")
 
 
@@ -33,6 +35,7 @@ def with_lot(lines: DataFrame) -> DataFrame:
 
 
 def resolve_receipt_lot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lot of each receipt line: its own LT reference, else a nested one, else the warehouse lot id."""
     lines = with_lot(shred.receipt_lines(parsed(spark, data_dir, "944")))
     return lines.select("doc_id", "line_number", "lot", F.col("lot_source").alias("source"))
 
@@ -56,6 +59,7 @@ def receipt_orgs(headers: DataFrame, orgs_df: DataFrame, deliveries: DataFrame)
 
 
 def resolve_receipt_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receiving and shipping warehouses of each receipt, by partner and location or through its delivery."""
     h = shred.receipt_headers(parsed(spark, data_dir, "944"))
     r = receipt_orgs(h, orgs(spark, data_dir), table(spark, data_dir, "delivery_details"))
     return r.select("doc_id", "to_org_id", "from_org_id")
@@ -79,6 +83,7 @@ def receipt_line_rows(headers: DataFrame, lines: DataFrame, as_of: str) -> DataF
 
 
 def receipt_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF[:10]) -> DataFrame:
+    """Receiving interface lines: header date, shipment number and locations, quantities, units and defaults."""
     docs = parsed(spark, data_dir, "944", reuse=True)
     return receipt_line_rows(shred.receipt_headers(docs), shred.receipt_lines(docs), as_of)
 
@@ -106,6 +111,7 @@ def validate_receipt_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def validate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing shipment number or date per receipt, and missing item, quantity, unit or lot per line."""
     docs = parsed(spark, data_dir, "944", reuse=True)
     v = validate_receipt_lines(shred.receipt_headers(docs), shred.receipt_lines(docs))
     return v.select("doc_id", "line_number", "header_fails", "line_fails", "error_code")

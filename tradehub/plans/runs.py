@@ -29,6 +29,7 @@ def run_forest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def propagate_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every run after leaf updates climb the region, nation and customer forest."""
     apply_conf(spark)
     storage_root(spark)
     runs, updates = run_forest(spark, data_dir)

@@ -19,19 +19,23 @@ TARGET_ZONE = "America/Chicago"
 
 
 def shred_shipment_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per parseable shipment: partner, shipment id, ship date, ship-from location and totals."""
     return shred.shipment_headers(parsed(spark, data_dir, "945"))
 
 
 def shred_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per shipment line through order, pack and item levels; order levels without a header are skipped."""
     return shred.shipment_lines(parsed(spark, data_dir, "945"))
 
 
 def merge_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's header notes merged per note code in document order, cut to 4000 characters with ' ...'."""
     docs = parsed(spark, data_dir, "945")
     return agg.merge_notes(docs, F.col("doc.Header.Notes"))
 
 
 def shipped_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped quantity per shipment and item, and per item and lot, taken before any order matching."""
     t = agg.shipped_totals(shred.shipment_lines(parsed(spark, data_dir, "945")))
     return t.select(*KEYS, "item_total", "lot_total")
 
@@ -84,6 +88,7 @@ MATCH_COLUMNS = MATCH_KEYS + ["item_id", "header_id", "line_id", "delivery_detai
 
 
 def match_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment line matched to open order fulfilment: item, order, order line and released delivery line."""
     return _inputs(spark, data_dir)[3].select(*MATCH_COLUMNS)
 
 
@@ -99,6 +104,7 @@ def classify(matched: DataFrame) -> DataFrame:
 
 
 def classify_shipped_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped against ordered quantity (match, short or over ship) and line-number agreement per match."""
     return classify(_inputs(spark, data_dir)[3]).select(*MATCH_KEYS, "qty_match", "line_match")
 
 
@@ -142,6 +148,7 @@ def validate(matched: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def validate_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header, field and resolution rules per matched shipment line, in tiers, with one error code."""
     _, headers, _, matched = _inputs(spark, data_dir)
     return validate(matched, headers).select(*MATCH_KEYS, "fails", "error_code")
 
@@ -170,6 +177,7 @@ def _held(spark: SparkSession, data_dir: str, pending_only: bool = False):
 
 
 def quantity_mismatch_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold valid shipment lines whose shipped total for the item differs from the ordered quantity."""
     _, headers, lines, matched = _inputs(spark, data_dir)
     passed = validate(matched, headers).filter(F.col("error_code").isNull())
     return hold(passed, agg.shipped_totals(lines)).select(*MATCH_KEYS, "item_total", "ordered_qty", "held", "error_code")
@@ -191,6 +199,7 @@ def line_rows(matched: DataFrame) -> DataFrame:
 
 
 def shipment_line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment confirmation lines for every matched delivery line: item, quantity, unit, lot and weights."""
     return line_rows(_inputs(spark, data_dir)[3])
 
 
@@ -217,6 +226,7 @@ def header_rows(headers: DataFrame, as_of: str, source_zone: str) -> DataFrame:
 
 def shipment_header_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                          source_zone: str = "UTC") -> DataFrame:
+    """Shipment confirmation headers: stamped ids, gross weight and the ship date rendered in US Central time."""
     return header_rows(shred.shipment_headers(parsed(spark, data_dir, "945")), as_of, source_zone)
 
 
@@ -237,6 +247,7 @@ def reconcile(lines: DataFrame, orders: DataFrame, order_lines: DataFrame) -> Da
 
 
 def reconcile_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipped order, shipped and ordered line numbers paired numerically: matched, only ordered, only shipped."""
     lines = shred.shipment_lines(parsed(spark, data_dir, "945"))
     return reconcile(lines, table(spark, data_dir, "sales_orders"), table(spark, data_dir, "sales_lines"))
 
@@ -254,6 +265,7 @@ def summarize(pairs: DataFrame) -> DataFrame:
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipped order: how many line numbers do not pair up, and the unpaired ones as a sorted list."""
     return summarize(reconcile_line_numbers(spark, data_dir))
 
 

@@ -67,5 +67,6 @@ def staged_documents(staging: BatchLog) -> DataFrame:
 
 
 def stream_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the document table as a stream, exactly once across restarts; one staging row per document."""
     staging, _ = run(spark, data_dir)
     return staged_documents(staging)

@@ -106,4 +106,5 @@ def run(spark: SparkSession, data_dir: str, source_dir: str | None = None,
 
 
 def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply extract and key files as a stream, each once across restarts; same report as the batch job."""
     return run(spark, data_dir).report()
