@@ -115,7 +115,7 @@ def process_inventory_adjustments(spark: SparkSession, data_dir: str) -> DataFra
     """Pending adjustments -> one inventory transaction per line, with its lots and messages.
 
     Validation, transaction columns and the lot list are all computed on the
-    same line row, so the only join is the broadcast warehouse lookup.
+    same line row, so the only join is the warehouse lookup.
     """
     lines = _lines(spark, data_dir, pending_only=True)
     checked = validate(lines, orgs(spark, data_dir))

@@ -48,7 +48,7 @@ def receipt_orgs(headers: DataFrame, orgs_df: DataFrame, deliveries: DataFrame)
     """
     by_delivery = (deliveries.filter(F.col("delivery_name").isNotNull())
                    .groupBy("delivery_name").agg(F.min("org_id").alias("_dorg")))
-    loc_of = F.broadcast(orgs_df.select(F.col("org_id").alias("_dorg"), F.col("location_code").alias("_dloc")))
+    loc_of = orgs_df.select(F.col("org_id").alias("_dorg"), F.col("location_code").alias("_dloc"))
     x = headers.join(by_delivery, headers["shipment_id"] == by_delivery["delivery_name"], "left").drop("delivery_name")
     x = x.join(loc_of, "_dorg", "left")
     for role, col in (("to", "st_location"), ("from", "sf_location")):
