@@ -179,9 +179,20 @@ def rule_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_documents_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop shipments without a ship date from every staged section; return remaining lines."""
+    """Drop shipments without a ship date from every staged section; return remaining lines.
+
+    The staged sections are the shipment header, the shipment lines and every
+    repeating section of the document tree; each loses the dropped documents
+    by an anti join and is written as a new version, and the kept lines are
+    returned.
+    """
     docs = materialize(shred.parseable(raw_documents(spark, data_dir), "945"))
     sections = {"header": shred.shipment_headers(docs), "line": shred.shipment_lines(docs)}
-    dropped = sections["header"].filter(F.col("ship_date").isNull()).select("doc_id")
+    sections.update({f"section {name}": df for name, df in shred.shred_sections(docs).items()})
+    dropped = materialize(sections["header"].filter(F.col("ship_date").isNull()).select("doc_id"))
     kept = shred.drop_documents(sections, dropped)
-    return kept["line"].select(*shred.SHIPMENT_LINE_KEYS)
+    for name, df in kept.items():
+        if name != "line":
+            publish(spark, "staged_945_" + name.replace("section ", "").replace("/", "_").lower(), df, data_dir)
+    lines = publish(spark, "staged_945_line", kept["line"], data_dir)
+    return lines.select(*shred.SHIPMENT_LINE_KEYS)

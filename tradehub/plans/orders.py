@@ -11,6 +11,7 @@ from tradehub.operators import lookup as lk
 from tradehub.operators import rules
 from tradehub.operators import shred
 from tradehub.plans.common import DEFAULT_AS_OF, DEFAULT_RUN_ID, as_of_ts, parsed, raw_documents
+from tradehub.sources.store import publish
 from tradehub.sources.tables import table
 
 PENDING = ("N", "R")
@@ -175,7 +176,14 @@ def requeue_failed_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     """Failed orders of the last ``days`` calendar days go back to R (errors cleared)."""
     from tradehub.operators.state import requeue_recent
     raw = raw_documents(spark, data_dir).filter((F.col("doc_type") == "850") & (F.col("flag") == "E"))
-    return requeue_recent(raw, as_of, days).select("doc_id", "age_days", "requeued")
+    decided = requeue_recent(raw, as_of, days)
+    # The new staging state (R, errors cleared) and the interface rows discarded (D) are written
+    # as one versioned table; the report is read back from it.
+    changes = publish(spark, "order_requeue", decided.select(
+        "doc_id", "age_days", "requeued", F.col("new_flag").alias("staging_flag"),
+        F.col("new_error_code").alias("staging_error_code"), F.col("new_error_message").alias("staging_error_message"),
+        F.col("interface_flag")), data_dir)
+    return changes.select("doc_id", "age_days", "requeued")
 
 
 # Order retry stated in SQL (default as-of time, 30 days), for the tests.
