@@ -78,6 +78,63 @@ def parseable(raw: DataFrame, doc_type: str) -> DataFrame:
             .select("doc_id", "file_name", "flag", "run_id", "created_at", "doc"))
 
 
+# Header fields that name a document's partner and business key, per type.
+HEADER_KEY_PATHS = {
+    "850": {"partner": ("Header", "OrderHeader", "TradingPartnerId"),
+            "po_number": ("Header", "OrderHeader", "PurchaseOrderNumber")},
+    "944": {"partner": ("Header", "HeaderDetail", "TradingPartnerId"),
+            "shipment_id": ("Header", "HeaderDetail", "ShipmentIdentification")},
+    "945": {"partner": ("Header", "ShipmentHeader", "TradingPartnerId"),
+            "shipment_id": ("Header", "ShipmentHeader", "ShipmentIdentification")},
+    "947": {"partner": ("Header", "HeaderOrder", "TradingPartnerId"),
+            "document_id": ("Header", "HeaderOrder", "DocumentId")},
+}
+
+
+def _schema_of_paths(paths) -> T.StructType:
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        for name in path[:-1]:
+            node = node.setdefault(name, {})
+        node[path[-1]] = None
+
+    def build(node: dict) -> T.StructType:
+        return T.StructType([T.StructField(k, T.StringType() if v is None else build(v)) for k, v in node.items()])
+    return build(tree)
+
+
+def header_keys(raw: DataFrame) -> DataFrame:
+    """Every document with ``ok`` (parseable) and its header key fields, from one light parse.
+
+    One ``from_xml`` per document with a schema holding only the partner and
+    key fields of all four types, so no full tree is built.  Adds ``ok``,
+    ``partner`` and ``business_key`` (850: partner '|' PO number; 944 and 945:
+    shipment id; 947: document id), NULL when the document does not parse.
+    """
+    paths = [p for fields in HEADER_KEY_PATHS.values() for p in fields.values()]
+    schema = _schema_of_paths(paths)
+    schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    x = raw.select("*", F.explode(F.array(F.from_xml(F.col("xml"), schema, XML_OPTIONS))).alias("_h"))
+    ok, _ = _verdict(F.col("_h")[CORRUPT], root_element(F.col("xml")), F.col("doc_type"))
+
+    def at(path):
+        c = F.col("_h")
+        for name in path:
+            c = c[name]
+        return c
+    partner, key = None, None
+    for t, fields in HEADER_KEY_PATHS.items():
+        others = [at(p) for n, p in fields.items() if n != "partner"]
+        k = (F.when(at(fields["partner"]).isNotNull() & others[0].isNotNull(),
+                    F.concat_ws("|", at(fields["partner"]), others[0])) if t == "850" else others[0])
+        cond = F.col("doc_type") == t
+        partner = F.when(cond, at(fields["partner"])) if partner is None else partner.when(cond, at(fields["partner"]))
+        key = F.when(cond, k) if key is None else key.when(cond, k)
+    return x.select(*raw.columns, ok.alias("ok"), F.when(ok, partner).alias("partner"),
+                    F.when(ok, key).alias("business_key"))
+
+
 def _size(arr: Column) -> Column:
     return F.coalesce(F.array_size(arr), F.lit(0)).cast("int")
 

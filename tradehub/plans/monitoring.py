@@ -9,19 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradehub.operators import shred
-from tradehub.operators.doc_schemas import CORRUPT, ROOTS
 from tradehub.plans.common import DEFAULT_AS_OF, age_days, raw_documents
 
 # Where each document type names its trading partner.
-PARTNER_PATHS = {
-    "850": ("Header", "OrderHeader", "TradingPartnerId"),
-    "944": ("Header", "HeaderDetail", "TradingPartnerId"),
-    "945": ("Header", "ShipmentHeader", "TradingPartnerId"),
-    "947": ("Header", "HeaderOrder", "TradingPartnerId"),
-}
+PARTNER_PATHS = {t: fields["partner"] for t, fields in shred.HEADER_KEY_PATHS.items()}
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,31 +51,6 @@ FROM d JOIN g USING (file_name, payload_md5)
 """
 
 
-def _partner_schema(path: tuple[str, ...]) -> T.StructType:
-    leaf: T.DataType = T.StringType()
-    for name in reversed(path[1:]):
-        leaf = T.StructType([T.StructField(name, leaf)])
-    return T.StructType([T.StructField(path[0], leaf), T.StructField(CORRUPT, T.StringType())])
-
-
-def partner_of_document() -> F.Column:
-    """The trading partner named in a document; NULL for ill-formed or wrongly rooted text.
-
-    Each type is parsed with a schema that holds only the partner field, and
-    only the branch of the row's own type runs.
-    """
-    out = None
-    for doc_type, path in PARTNER_PATHS.items():
-        tree = F.from_xml(F.col("xml"), _partner_schema(path), shred.XML_OPTIONS)
-        value = tree
-        for name in path:
-            value = value[name]
-        ok = tree[CORRUPT].isNull() & (shred.root_element(F.col("xml")) == ROOTS[doc_type])
-        cond = F.col("doc_type") == doc_type
-        out = F.when(cond, F.when(ok, value)) if out is None else out.when(cond, F.when(ok, value))
-    return out
-
-
 def partner_backlog(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per document type and trading partner: documents, waiting (N or R), failed (E), done (Y),
     the oldest waiting document's landing time and its age in days at ``as_of``.
@@ -90,8 +58,7 @@ def partner_backlog(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     Documents whose partner cannot be read count under a NULL partner.
     """
     waiting = F.col("flag").isin("N", "R")
-    x = raw_documents(spark, data_dir).select("doc_type", partner_of_document().alias("partner"), "flag",
-                                              "created_at")
+    x = shred.header_keys(raw_documents(spark, data_dir).select("doc_type", "xml", "flag", "created_at"))
     g = x.groupBy("doc_type", "partner").agg(
         F.count("*").alias("documents"),
         F.count_if(waiting).alias("waiting"),
