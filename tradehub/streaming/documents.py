@@ -21,6 +21,10 @@ STAGED_SCHEMA = ("doc_id bigint, doc_type string, file_name string, created_at t
 QUARANTINE_SCHEMA = ("doc_id bigint, doc_type string, file_name string, created_at timestamp_ntz, xml string, "
                      "error_message string")
 
+# Files per micro-batch: enough that a backlog of many small files does not become as many
+# batches, few enough that a failed batch is cheap to redo.
+FILES_PER_TRIGGER = 1000
+
 
 def stage(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(staging rows, quarantined documents) of one batch of raw documents."""
@@ -33,7 +37,7 @@ def stage(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run(spark: SparkSession, source_dir: str, file_glob: str = "edi_documents.parquet", namespace: str | None = None,
-        max_files_per_trigger: int = 1) -> tuple[BatchLog, BatchLog]:
+        max_files_per_trigger: int = FILES_PER_TRIGGER) -> tuple[BatchLog, BatchLog]:
     """Process every document that has arrived (available-now trigger) and stop."""
     apply_conf(spark)
     ns = namespace or namespace_for(source_dir + "#" + file_glob)

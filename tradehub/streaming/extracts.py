@@ -22,6 +22,10 @@ from tradehub.specs import REPLICAS
 
 FILE_SCHEMA = "file_id bigint, file_name string, kind string, target string, created_at timestamp_ntz, content string"
 
+# Files per micro-batch: enough that a backlog of many small files does not become as many
+# batches, few enough that a failed batch is cheap to redo.
+FILES_PER_TRIGGER = 1000
+
 
 class Replicator:
     def __init__(self, spark: SparkSession, data_dir: str, namespace: str):
@@ -86,7 +90,7 @@ class Replicator:
 
 
 def run(spark: SparkSession, data_dir: str, source_dir: str | None = None,
-        file_glob: str = "replica_files.parquet", max_files_per_trigger: int = 1) -> Replicator:
+        file_glob: str = "replica_files.parquet", max_files_per_trigger: int = FILES_PER_TRIGGER) -> Replicator:
     apply_conf(spark)
     src = source_dir or data_dir
     r = Replicator(spark, data_dir, namespace_for(src + "#" + file_glob))
