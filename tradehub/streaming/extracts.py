@@ -3,7 +3,7 @@
 Landed files go to a batch log.  After each micro-batch, every landed
 manifest not yet applied whose routed files have all landed is applied as one
 unit: upserts in manifest order, then key-snapshot deletes, exactly as the
-batch job does.  Replica versions are published first and the ledger of
+batch job does.  A file already applied (by name) is not applied again.  Replica versions are published first and the ledger of
 applied manifests last; if a crash falls in between, the manifest is applied
 again on the new version, which changes nothing because applying a manifest
 is idempotent.  So the replicas after any restart equal the batch result.
@@ -34,6 +34,7 @@ class Replicator:
         self.ns = namespace
         self.landed = BatchLog(spark, "landed_files", namespace)
         self.ledger = VersionedTable(spark, "applied_manifests", namespace)
+        self.file_ledger = VersionedTable(spark, "applied_files", namespace)
 
     def replica(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"stream_{name}", self.ns)
@@ -49,6 +50,12 @@ class Replicator:
             return []
         return [r[0] for r in self.ledger.read().select("manifest").collect()]
 
+    def applied_files(self) -> DataFrame:
+        """Names of the files already applied (one column, ``file_name``)."""
+        if self.file_ledger.current() is None:
+            return self.spark.createDataFrame([], "file_name string")
+        return self.file_ledger.read()
+
     def apply_ready(self) -> None:
         files = self.landed.read(FILE_SCHEMA)
         entries = rep.routed_from(files)
@@ -59,7 +66,9 @@ class Replicator:
         done = set(self.applied())
         manifests = sorted({r[0] for r in entries.select("manifest").distinct().collect()} - done - blocked)
         for m in manifests:
-            mine = entries.filter(F.col("manifest") == m)
+            # A file is applied at most once by name, even if a later manifest lists it again.
+            seen = self.applied_files()
+            mine = entries.filter(F.col("manifest") == m).join(seen, "file_name", "left_anti")
             for name in sorted({r[0] for r in mine.filter(F.col("mode").isNotNull()).select("replica").distinct()
                                 .collect()} & set(REPLICAS)):
                 spec = REPLICAS[name]
@@ -67,6 +76,8 @@ class Replicator:
                                              rep.routed_files(files, name, "EXTRACT", mine),
                                              rep.routed_files(files, name, "KEYS", mine), spec)
                 self.replica(name).write(marked.filter("_keep").drop("_keep"))
+            self.file_ledger.write(seen.unionByName(mine.filter(F.col("mode").isNotNull()).select("file_name"))
+                                   .distinct())
             done.add(m)
             self.ledger.write(self.spark.createDataFrame([(x,) for x in sorted(done)], "manifest string"))
 
