@@ -71,3 +71,21 @@ def test_first_tier_wins_and_rows_never_grow(spark):
     # where two answers share a key and the smallest is kept.
     assert got == {1: ("item-a", 1), 2: ("item-b", 1), 3: (None, None), 4: ("item-g0", 2)}
     assert out.count() == rows.count()
+
+
+def test_tiered_rules_report_every_failure_and_gate_later_tiers(spark):
+    from tradehub.operators import rules
+    df = spark.createDataFrame([(1, None, None, "x"), (2, "s", None, None), (3, "s", "d", None), (4, "s", "d", "x")],
+                               "id int, shipment string, ship_date string, part string")
+    header = [rules.Rule("SHIPMENT_ID", F.col("shipment").isNull(), "Shipment id is missing"),
+              rules.Rule("SHIP_DATE", F.col("ship_date").isNull(), "Ship date is missing")]
+    line = [rules.Rule("PART", F.col("part").isNull(), "Part is missing")]
+    fails = rules.failed_rules([header, line])
+    out = {r["id"]: (r["f"], r["m"], r["c"]) for r in df.select(
+        "id", fails.alias("f"), rules.messages([header, line]).alias("m"), rules.error_code(fails).alias("c")).collect()}
+    assert out == {
+        1: (["SHIPMENT_ID", "SHIP_DATE"], "Shipment id is missing | Ship date is missing | ", "PRE_VALIDATION_ERROR"),
+        2: (["SHIP_DATE"], "Ship date is missing | ", "PRE_VALIDATION_ERROR"),
+        3: (["PART"], "Part is missing | ", "PRE_VALIDATION_ERROR"),
+        4: ([], None, None),
+    }
