@@ -89,3 +89,18 @@ def test_tiered_rules_report_every_failure_and_gate_later_tiers(spark):
         3: (["PART"], "Part is missing | ", "PRE_VALIDATION_ERROR"),
         4: ([], None, None),
     }
+
+
+def test_status_rollup_climbs_and_stops_on_cycles(spark):
+    from tradehub.operators.rollup import propagate_status
+    runs = spark.createDataFrame(
+        [("R", None, "NEW"), ("N1", "R", "NEW"), ("N2", "R", "NEW"), ("C1", "N1", "NEW"), ("C2", "N1", "NEW"),
+         ("C3", "N2", "NEW"), ("X", "Y", "NEW"), ("Y", "X", "NEW"), ("Z", "X", "NEW")],
+        "run_id string, parent_id string, status string")
+    updates = spark.createDataFrame([("C1", 1, "A"), ("C2", 2, "A"), ("C3", 3, "B"), ("Z", 4, "Q")],
+                                    "run_id string, seq bigint, status string")
+    got = {r["run_id"]: r["status"] for r in propagate_status(runs, updates, max_depth=8).collect()}
+    # C2 finds N1 already at A, so nothing climbs; C3 moves N2 and then R to B.  X and Y form a
+    # cycle: they never settle and keep their status, while the leaf Z takes its own update.
+    assert got == {"R": "B", "N1": "A", "N2": "B", "C1": "A", "C2": "A", "C3": "B", "X": "NEW", "Y": "NEW",
+                   "Z": "Q"}
