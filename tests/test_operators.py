@@ -104,3 +104,15 @@ def test_status_rollup_climbs_and_stops_on_cycles(spark):
     # cycle: they never settle and keep their status, while the leaf Z takes its own update.
     assert got == {"R": "B", "N1": "A", "N2": "B", "C1": "A", "C2": "A", "C3": "B", "X": "NEW", "Y": "NEW",
                    "Z": "Q"}
+
+
+def test_units_and_quantities_from_dirty_text(spark):
+    from decimal import Decimal
+
+    from tradehub.functions.columns import ORDER_UOM_MAP, normalize_uom, to_qty
+    df = spark.createDataFrame([("ca ", "012"), (" lb", "1O"), ("Lb", " 5 "), ("EA", "-3.5"), (None, None), ("cs", "")],
+                               "uom string, qty string")
+    out = [tuple(r) for r in df.select(normalize_uom(F.col("uom")), normalize_uom(F.col("uom"), ORDER_UOM_MAP),
+                                       to_qty(F.col("qty"))).collect()]
+    assert out == [("CS", "CS", Decimal("12.000000")), ("LBS", "LB", None), ("LBS", "LB", Decimal("5.000000")),
+                   ("EA", "EA", Decimal("-3.500000")), (None, None, None), ("CS", "CS", None)]
