@@ -34,11 +34,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word in UTF-8 bytes."""
+    blank = np.ones(len(data) + 2, dtype=bool)
+    np.take(_BLANK, data, out=blank[1:-1])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    return edges[::2], edges[1::2]
+
+
 def _block_word_hashes(data: np.ndarray) -> np.ndarray:
     global _POWERS, _INVERSES
-    blank = _BLANK[data]
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], blank, [True]))))
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = word_bounds(data)
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     if len(data) > len(_POWERS):
