@@ -99,10 +99,10 @@ def test_status_rollup_climbs_and_stops_on_cycles(spark):
         "run_id string, parent_id string, status string")
     updates = spark.createDataFrame([("C1", 1, "A"), ("C2", 2, "A"), ("C3", 3, "B"), ("Z", 4, "Q")],
                                     "run_id string, seq bigint, status string")
-    got = {r["run_id"]: r["status"] for r in propagate_status(runs, updates, max_depth=8).collect()}
+    got = {r["run_id"]: r["status"] for r in propagate_status(runs, updates).collect()}
     # C2 finds N1 already at A, so nothing climbs; C3 moves N2 and then R to B.  X and Y form a
-    # cycle: they never settle and keep their status, while the leaf Z takes its own update.
-    assert got == {"R": "B", "N1": "A", "N2": "B", "C1": "A", "C2": "A", "C3": "B", "X": "NEW", "Y": "NEW",
+    # cycle: the change of Z goes round it once and stops.
+    assert got == {"R": "B", "N1": "A", "N2": "B", "C1": "A", "C2": "A", "C3": "B", "X": "Q", "Y": "Q",
                    "Z": "Q"}
 
 

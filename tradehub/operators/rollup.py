@@ -8,15 +8,19 @@ ordered by ``seq``.
 A parent's change events are exactly the non-NULL values arriving from its
 children, in ``seq`` order, that differ from the value before them (starting
 from the parent's own status).  Parents are processed by height, so every
-child's events are known before its parent's.  "Differs from the previous
+child's events are known before its parent's, however deep the forest is.  "Differs from the previous
 value" is computed in buckets of ``seq``: a lag inside each (parent, bucket)
 plus the last value of the previous bucket, so a parent with millions of
-children never lands in one task.  Heights come from an iterative relaxation
-capped at ``max_depth``; runs on a cycle never settle and are left alone.
+children never lands in one task.
+
+Runs on a cycle have no height.  They are found first and cut out of the forest;
+a change that reaches a cycle goes round it once, until it meets a run that has
+the new status already or none.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +29,46 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def heights(runs: DataFrame, max_depth: int) -> DataFrame:
-    """run_id, height (leaf 0); runs still growing after ``max_depth`` rounds get NULL."""
+def cycles(runs: DataFrame) -> DataFrame:
+    """(run_id, cycle) of the runs on a cycle; the cycle is its smallest run.
+
+    Every run jumps to its ancestor 1, 2, 4, ... levels up.  In a forest all jumps soon end above the roots;
+    after as many levels as there are runs, those left have arrived on a cycle.
+    """
+    total = runs.count()
+    jumps = _checkpoint(runs.filter(F.col("parent_id").isNotNull())
+                        .select("run_id", F.col("parent_id").alias("to"), F.least("run_id", "parent_id").alias("cycle")))
+    levels = 1
+    while levels < 2 * total and not jumps.isEmpty():
+        onward = jumps.select(F.col("run_id").alias("to"), F.col("to").alias("next"), F.col("cycle").alias("cycle_above"))
+        jumps = _checkpoint(jumps.join(onward, "to").select("run_id", F.col("next").alias("to"),
+                                                            F.least("cycle", "cycle_above").alias("cycle")))
+        levels *= 2
+    arrived = jumps.select(F.col("to").alias("run_id")).distinct()
+    return jumps.join(arrived, "run_id", "left_semi").select("run_id", "cycle")
+
+
+def settle_cycles(members: DataFrame, events: DataFrame) -> DataFrame:
+    """(node, final) of the runs on cycles after ``events`` (node, seq, value), applied one after another.
+
+    ``members`` has run_id, parent_id, status and cycle.  Cycles are errors in the data and short, so each is one task's work.
+    """
+    def settle(runs: pd.DataFrame, arriving: pd.DataFrame) -> pd.DataFrame:
+        status, parent = dict(zip(runs["run_id"], runs["status"], strict=True)), dict(zip(runs["run_id"], runs["parent_id"], strict=True))
+        for node, value in arriving.sort_values("seq")[["node", "value"]].itertuples(index=False):
+            while status[node] is not None and status[node] != value:
+                status[node], node = value, parent[node]
+        return pd.DataFrame({"node": list(status), "final": list(status.values())})
+
+    arriving = events.join(members.select(F.col("run_id").alias("node"), F.col("cycle").alias("met")), "node")
+    return members.groupBy("cycle").cogroup(arriving.groupBy("met")).applyInPandas(settle, "node string, final string")
+
+
+def heights(runs: DataFrame) -> DataFrame:
+    """run_id, height (leaf 0) of every run of a forest."""
     edges = runs.select("run_id", "parent_id").filter(F.col("parent_id").isNotNull())
     h = runs.select("run_id", F.lit(0).alias("height"))
-    for _ in range(max_depth):
+    while True:
         up = (edges.join(h, "run_id")
               .groupBy(F.col("parent_id").alias("run_id")).agg(F.max(F.col("height") + 1).alias("cand")))
         nh = _checkpoint(h.join(up, "run_id", "left")
@@ -38,9 +77,6 @@ def heights(runs: DataFrame, max_depth: int) -> DataFrame:
         if nh.filter("grew").isEmpty():
             return nh.drop("grew")
         h = nh.drop("grew")
-    growing = nh.filter("grew").select("run_id")
-    return h.join(growing.withColumn("_g", F.lit(True)), "run_id", "left").select(
-        "run_id", F.when(F.col("_g").isNull(), F.col("height")).alias("height"))
 
 
 def changes(events: DataFrame, initial: DataFrame, bucket_size: int) -> DataFrame:
@@ -50,21 +86,20 @@ def changes(events: DataFrame, initial: DataFrame, bucket_size: int) -> DataFram
     """
     e = events.withColumn("bucket", F.floor(F.col("seq") / bucket_size))
     inside = Window.partitionBy("node", "bucket").orderBy("seq")
-    e = e.withColumn("prev_in", F.lag("value").over(inside))
-    last = e.groupBy("node", "bucket").agg(F.max_by("value", "seq").alias("last"))
+    e = e.withColumn("prev_in", F.lag(F.struct("value")).over(inside))
+    last = e.groupBy("node", "bucket").agg(F.max_by(F.struct("value"), "seq").alias("last"))
     last = last.withColumn("prev_bucket", F.lag("last").over(Window.partitionBy("node").orderBy("bucket")))
     e = e.join(last.select("node", "bucket", "prev_bucket"), ["node", "bucket"]).join(initial, "node", "left")
-    first_in_bucket = F.col("prev_in").isNull()
-    prev = F.when(first_in_bucket, F.coalesce(F.col("prev_bucket"), F.col("start"))).otherwise(F.col("prev_in"))
+    prev = F.coalesce("prev_in", "prev_bucket", F.struct(F.col("start").alias("value")))["value"]
     return e.filter(F.col("value").isNotNull() & prev.isNotNull() & (F.col("value") != prev)).select("node", "seq", "value")
 
 
-def propagate_status(runs: DataFrame, updates: DataFrame, max_depth: int = 64,
-                     bucket_size: int = 1 << 16) -> DataFrame:
+def propagate_status(runs: DataFrame, updates: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     """Final status of every run after applying ``updates`` (run_id, seq, status) to leaves."""
     runs = runs.select("run_id", "parent_id", "status")
-    h = heights(runs, max_depth)
-    meta = runs.join(h, "run_id")
+    members = runs.join(cycles(runs), "run_id")
+    tree = runs.join(members, "run_id", "left_anti")
+    meta = tree.join(heights(tree), "run_id")
     start = meta.select(F.col("run_id").alias("node"), F.col("status").alias("start"))
     leaf_updates = updates.select(F.col("run_id").alias("node"), "seq", F.col("status").alias("value"))
     leaf_final = (leaf_updates.groupBy("node").agg(F.max_by("value", "seq").alias("final")))
@@ -79,6 +114,8 @@ def propagate_status(runs: DataFrame, updates: DataFrame, max_depth: int = 64,
         out = _checkpoint(changes(incoming, start, bucket_size))
         finals.append(out.groupBy("node").agg(F.max_by("value", "seq").alias("final")))
         emitted = _checkpoint(emitted.unionByName(out))
+    if not members.isEmpty():
+        finals.append(settle_cycles(members, emitted.withColumnRenamed("node", "child").join(parent_of, "child").drop("child")))
     final = finals[0]
     for f in finals[1:]:
         final = final.unionByName(f)

@@ -26,8 +26,9 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# Root element name after an optional byte-order mark, XML declaration and comments.
-_ROOT_PATTERN = r"^\x{FEFF}?\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*<([A-Za-z_][\w.:-]*)"
+# What may stand before and after the root element: blanks, comments and instructions, and a DOCTYPE before it.
+_MISC = r"\s|<!--[\s\S]*?-->|<\?[\s\S]*?\?>"
+_ROOT_PATTERN = (r"^\x{FEFF}?(?:" + _MISC + r"|<!DOCTYPE[^\[>]*(?:\[[^\]]*\]\s*)?>)*+<([A-Za-z_][\w.:-]*)")
 
 _WELL_FORMED_SCHEMA = T.StructType([T.StructField("_none", T.StringType()),
                                     T.StructField(CORRUPT, T.StringType())])
@@ -37,9 +38,23 @@ def root_element(xml: Column) -> Column:
     return F.regexp_extract(xml, _ROOT_PATTERN, 1)
 
 
-def _verdict(corrupt: Column, root: Column, doc_type: Column) -> tuple[Column, Column]:
+def ends_with_root(xml: Column, root: Column) -> Column:
+    """Whether only blanks, comments and instructions follow the root element's end.
+
+    The parser stops there, so a second root, a stray end tag or other text after it goes unseen by it.
+    """
+    plain = F.when(F.instr(xml, "<!--") + F.instr(xml, "<![CDATA[") > 0,
+                   F.regexp_replace(xml, r"<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>", " ")).otherwise(xml)
+    pieces = F.split(plain, F.concat(F.lit(r"</\Q"), root, F.lit(r"\E\s*>")), 2)
+    alone = F.regexp_extract(plain, r"^[\s\S]*?<[A-Za-z_](?:[^<>\"'/]|/(?!>)|\"[^\"]*+\"|'[^']*+')*+/>([\s\S]*)$", 1)
+    rest = F.when(F.size(pieces) > 1, F.get(pieces, F.lit(1))).otherwise(alone)
+    return F.length(F.regexp_replace(rest, r"\s+|<\?[\s\S]*?\?>", "")) == 0
+
+
+def _verdict(corrupt: Column, xml: Column, doc_type: Column) -> tuple[Column, Column]:
     expected = F.create_map(*[F.lit(x) for kv in ROOTS.items() for x in kv])[doc_type]
-    bad_text = corrupt.isNotNull()
+    root = root_element(xml)
+    bad_text = corrupt.isNotNull() | ~ends_with_root(xml, root)
     ok = ~bad_text & (root == expected) & expected.isNotNull()
     msg = (F.when(bad_text, F.lit(MSG_NOT_WELL_FORMED))
            .when(~ok, F.lit(MSG_BAD_STRUCTURE)))
@@ -51,9 +66,10 @@ def check_documents(raw: DataFrame) -> DataFrame:
 
     Adds ``ok`` and ``error_message``; all or nothing per document.
     """
-    tree = F.from_xml(F.col("xml"), _WELL_FORMED_SCHEMA, XML_OPTIONS)
-    ok, msg = _verdict(tree[CORRUPT], root_element(F.col("xml")), F.col("doc_type"))
-    return raw.withColumn("ok", ok).withColumn("error_message", F.substring(msg, 1, MESSAGE_LIMIT))
+    # As in parse_documents, the one-element explode keeps later filters from parsing again.
+    parsed = raw.select("*", F.explode(F.array(F.from_xml(F.col("xml"), _WELL_FORMED_SCHEMA, XML_OPTIONS))).alias("_tree"))
+    ok, msg = _verdict(F.col("_tree")[CORRUPT], F.col("xml"), F.col("doc_type"))
+    return parsed.withColumns({"ok": ok, "error_message": F.substring(msg, 1, MESSAGE_LIMIT)}).drop("_tree")
 
 
 def parse_documents(raw: DataFrame, doc_type: str) -> DataFrame:
@@ -68,7 +84,7 @@ def parse_documents(raw: DataFrame, doc_type: str) -> DataFrame:
     docs = raw.filter(F.col("doc_type") == doc_type)
     docs = docs.select("*", F.explode(F.array(F.from_xml(F.col("xml"), schema_for(doc_type), XML_OPTIONS)))
                        .alias("doc"))
-    ok, msg = _verdict(F.col("doc")[CORRUPT], root_element(F.col("xml")), F.col("doc_type"))
+    ok, msg = _verdict(F.col("doc")[CORRUPT], F.col("xml"), F.col("doc_type"))
     return docs.withColumn("ok", ok).withColumn("error_message", msg)
 
 
@@ -116,7 +132,7 @@ def header_keys(raw: DataFrame) -> DataFrame:
     schema = _schema_of_paths(paths)
     schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     x = raw.select("*", F.explode(F.array(F.from_xml(F.col("xml"), schema, XML_OPTIONS))).alias("_h"))
-    ok, _ = _verdict(F.col("_h")[CORRUPT], root_element(F.col("xml")), F.col("doc_type"))
+    ok, _ = _verdict(F.col("_h")[CORRUPT], F.col("xml"), F.col("doc_type"))
 
     def at(path):
         c = F.col("_h")
@@ -314,8 +330,12 @@ SHIPMENT_LINE_KEYS = ["doc_id", "order_pos", "pack_pos", "item_pos", "line_pos"]
 
 # ---------------------------------------------------------------- 947 adjustments
 
-def adjustment_lines(docs: DataFrame) -> DataFrame:
-    """One row per LineItem with header fields; ``lot_refs`` keeps the LT references."""
+def adjustment_lines(docs: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per LineItem with header fields; ``lot_refs`` keeps the LT references.
+
+    With ``keep_empty``, a document without lines gives one row without a line number.
+    """
+    lines = F.posexplode_outer if keep_empty else F.posexplode
     h = F.col("doc.Header")
     x = docs.select(
         "doc_id",
@@ -324,7 +344,7 @@ def adjustment_lines(docs: DataFrame) -> DataFrame:
         h["HeaderOrder"]["Date"].alias("doc_date"),
         F.try_element_at(h["Address"], F.lit(1))["AddressLocationNumber"].alias("location"),
         F.col("doc.Summary").isNotNull().alias("has_summary"),
-        F.posexplode("doc.LineItem").alias("pos", "li"),
+        lines("doc.LineItem").alias("pos", "li"),
     )
     lt = F.filter(F.coalesce(F.col("li.References"), F.array()), lambda r: r["ReferenceQual"] == "LT")
     return x.select(

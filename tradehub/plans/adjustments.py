@@ -16,7 +16,7 @@ ADJUSTMENT_TIME = "T08:00:00-05:00"
 
 def _lines(spark: SparkSession, data_dir: str, pending_only: bool = False) -> DataFrame:
     docs = parsed(spark, data_dir, "947", flags=("N", "R") if pending_only else None)
-    return shred.adjustment_lines(docs)
+    return shred.adjustment_lines(docs, keep_empty=pending_only)
 
 
 def shred_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +114,8 @@ def validate_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_inventory_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending adjustments -> one inventory transaction per line, with its lots and messages.
 
+    A document without lines keeps one row.
+
     Validation, transaction columns and the lot list are all computed on the
     same line row, so the only join is the warehouse lookup.
     """

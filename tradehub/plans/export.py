@@ -16,16 +16,21 @@ def export_orders(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
     headers, lines = orders.process_orders(
         parsed(spark, data_dir, "850", flags=orders.PENDING, reuse=True), orders._accounts(spark, data_dir), table(spark, data_dir, "customer_sites"),
         table(spark, data_dir, "location_lookups"), table(spark, data_dir, "inv_items"),
-        table(spark, data_dir, "item_xrefs"), as_of)
+        table(spark, data_dir, "item_xrefs"), as_of, orders.order_versions(spark, data_dir))
     h = headers.filter(F.col("flag").isin("N", "P")).drop("flag")
     return export.to_json_lines(export.nest(h, lines.drop("flag"), ["doc_id"], ["line_number"], "Order_Lines"),
                                 "850", "Unprocessed_Orders")
 
 
+def _with_line(rows: DataFrame) -> DataFrame:
+    """Rows of a line; documents without lines have one row without a line number."""
+    return rows.filter(F.col("line_number" if "line_number" in rows.columns else shipments.KEYS[-1]).isNotNull())
+
+
 def export_receipts(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
     rows = receipts.process_transfer_receipts(spark, data_dir, as_of[:10])
     h = rows.select("doc_id", "shipment_number", "transaction_date", "to_org_id", "from_org_id", "partner").distinct()
-    lines = rows.drop("shipment_number", "to_org_id", "from_org_id", "partner", "flag")
+    lines = _with_line(rows).drop("shipment_number", "to_org_id", "from_org_id", "partner", "flag")
     return export.to_json_lines(export.nest(h, lines, ["doc_id"], ["line_number"], "lines"), "944",
                                 "Unprocessed_Receipts")
 
@@ -35,7 +40,7 @@ def export_shipments(spark: SparkSession, data_dir: str, as_of: str) -> DataFram
     hcols = ["doc_id", "shipment", "external_reference", "packing_unit", "shipment_gross_weight", "weight_uom",
              "ship_date_central", "action"]
     h = rows.select(*hcols).distinct()
-    lines = rows.drop(*[c for c in hcols if c != "doc_id"], "flag")
+    lines = _with_line(rows).drop(*[c for c in hcols if c != "doc_id"], "flag")
     return export.to_json_lines(export.nest(h, lines, ["doc_id"], shipments.MATCH_KEYS[1:], "Shipment_Lines"), "945",
                                 "Unprocessed_Shipments")
 
@@ -43,7 +48,7 @@ def export_shipments(spark: SparkSession, data_dir: str, as_of: str) -> DataFram
 def export_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = adjustments.process_inventory_adjustments(spark, data_dir).drop("error_code", "error_message", "flag")
     h = rows.select("doc_id", "document_id", "org_id", "org_name").distinct()
-    lines = rows.drop("document_id", "org_id", "org_name")
+    lines = _with_line(rows).drop("document_id", "org_id", "org_name")
     return export.to_json_lines(export.nest(h, lines, ["doc_id"], ["line_number"], "transactions"), "947",
                                 "UnprocessedInventoryTransactions")
 

@@ -340,18 +340,20 @@ def resolve_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_orders(docs: DataFrame, accounts: DataFrame, sites: DataFrame, lookups: DataFrame, items: DataFrame,
-                   xrefs: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+                   xrefs: DataFrame, as_of: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pending purchase orders -> resolved, validated (header rows, line rows).
 
-    Older pending versions of an order are superseded; header and lines are
-    all taken from the winning document, so versions never mix.
+    ``versions`` has (doc_key, doc_id, created_at) of all purchase orders, done ones too.  Only the newest version of an
+    order is processed, so an old one doesn't return once its successor is done.  Header and lines are all taken from
+    the same document.
     """
     oh = F.col("doc.Header.OrderHeader")
     keyed = docs.withColumn("partner", oh["TradingPartnerId"]).withColumn("po_number", oh["PurchaseOrderNumber"])
     pending = keyed.filter(F.col("flag").isin(*PENDING))
-    states = supersede(pending.filter(F.col("partner").isNotNull() & F.col("po_number").isNotNull()))
-    discarded = states.filter(F.col("new_flag") == "D").select("doc_id")
-    winners = pending.join(discarded, "doc_id", "left_anti")
+    newest = versions.groupBy("doc_key").agg(F.max(F.struct("created_at", "doc_id")).alias("w")).select(
+        "doc_key", F.col("w.doc_id").alias("newest"))
+    older = versions.join(newest, "doc_key").filter(F.col("doc_id") != F.col("newest")).select("doc_id")
+    winners = pending.join(older, "doc_id", "left_anti")
 
     headers = shred.order_headers(winners)
     extra = winners.select(
@@ -393,6 +395,12 @@ def process_orders(docs: DataFrame, accounts: DataFrame, sites: DataFrame, looku
     return header_rows, line_rows
 
 
+def order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_key, doc_id, created_at) of every purchase order with a partner and a number, whatever its state."""
+    from tradehub.plans.acks import business_keys
+    return business_keys(raw_documents(spark, data_dir).filter(F.col("doc_type") == "850")).select("doc_key", "doc_id", "created_at")
+
+
 def process_purchase_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Pending orders -> one row per order line with its resolved, validated header.
 
@@ -401,7 +409,7 @@ def process_purchase_orders(spark: SparkSession, data_dir: str, as_of: str = DEF
     headers, lines = process_orders(
         parsed(spark, data_dir, "850", flags=PENDING, reuse=True), _accounts(spark, data_dir), table(spark, data_dir, "customer_sites"),
         table(spark, data_dir, "location_lookups"), table(spark, data_dir, "inv_items"),
-        table(spark, data_dir, "item_xrefs"), as_of)
+        table(spark, data_dir, "item_xrefs"), as_of, order_versions(spark, data_dir))
     h = headers.select(
         "doc_id", "transaction_id", "partner", "po_number", "ordered_date", "department_number", "party_number",
         "party_name", "account_number", "ship_to_site_id", "ship_to_tier", "bill_to_site_use_id", "bill_to_tier",

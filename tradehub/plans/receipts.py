@@ -120,7 +120,7 @@ def validate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_transfer_receipts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF[:10]) -> DataFrame:
     """Pending receipts -> receiving rows with warehouses, lots, units, dates and messages.
 
-    One row per receipt line carrying its header's resolved organisations.
+    One row per receipt line carrying its header's resolved organisations; a receipt without lines keeps one row.
     """
     docs = parsed(spark, data_dir, "944", flags=("N", "R"), reuse=True)
     headers = shred.receipt_headers(docs)
@@ -128,6 +128,10 @@ def process_transfer_receipts(spark: SparkSession, data_dir: str, as_of: str = D
     hdr = receipt_orgs(headers, orgs(spark, data_dir), table(spark, data_dir, "delivery_details"))
     rows = receipt_line_rows(headers, lines, as_of)
     checks = validate_receipt_lines(headers, lines).select("doc_id", "line_number", "lot", "error_code", "error_message")
-    return (rows.join(checks, ["doc_id", "line_number"])
-            .join(hdr.select("doc_id", "partner", "to_org_id", "from_org_id"), "doc_id")
-            .withColumn("flag", F.lit("N")))
+    of_header = ["transaction_date", "shipment_number", "st_location", "sf_location"]
+    head = receipt_line_rows(headers, headers.select("doc_id", *[F.lit(None).cast("string").alias(c) for c in
+                                                                 ("line_number", "ship_qty", "uom")]), as_of)
+    lines_checked = rows.drop(*of_header).join(checks, ["doc_id", "line_number"])
+    full = (head.select("doc_id", *of_header).join(lines_checked, "doc_id", "left")
+            .join(hdr.select("doc_id", "partner", "to_org_id", "from_org_id"), "doc_id").withColumn("flag", F.lit("N")))
+    return full.select("doc_id", "line_number", *[c for c in full.columns if c not in ("doc_id", "line_number")])

@@ -285,7 +285,7 @@ def process_shipping_advices(spark: SparkSession, data_dir: str, as_of: str = DE
     """Pending advices -> confirmation lines with their header rows, holds and errors.
 
     Every shipment line keeps at least one row: matched lines carry the
-    delivery line they confirm, unmatched ones carry their validation errors.
+    delivery line they confirm, unmatched ones carry their validation errors.  An advice without lines keeps one row.
     """
     docs, headers, lines, held = _held(spark, data_dir, pending_only=True)
     hdr = header_rows(headers, as_of, source_zone)
@@ -295,7 +295,7 @@ def process_shipping_advices(spark: SparkSession, data_dir: str, as_of: str = DE
         F.col("lt_reference").alias("lot"), to_qty(F.col("gross_weight")).alias("gross_weight"),
         to_qty(F.col("net_weight")).alias("net_weight"), F.col("ordered_qty").alias("quantity_to_consume"),
         "item_total", "held", "error_code", "error_message")
-    return rows.join(hdr.withColumnRenamed("gross_weight", "shipment_gross_weight"), "doc_id").withColumn("flag", F.lit("N"))
+    return rows.join(hdr.withColumnRenamed("gross_weight", "shipment_gross_weight"), "doc_id", "right").withColumn("flag", F.lit("N"))
 
 
 def resolve_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

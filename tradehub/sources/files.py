@@ -11,6 +11,7 @@ alike; gzip files are not splittable, so they get one task each.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,8 @@ def read_csv_as(spark: SparkSession, paths: Sequence[str], spec: TableSpec, opti
         if v is not None:
             reader = reader.option(k, v)
     raw = reader.csv(list(paths))
-    order = F.create_map(*[x for i, p in enumerate(paths) for x in (F.lit(_name(p)), F.lit(i + 1))])
+    # Whole paths tell apart files with the same name in different folders.
+    order = F.create_map(*[x for i, p in enumerate(paths) for x in (F.lit(_qualified(spark, p)), F.lit(i + 1))])
     fields = [F.when(F.col(f"_f{i}") != "", F.col(f"_f{i}")) for i in range(n + 1)]
     # Fields a line holds: the position of its last non-empty one.  Missing and
     # empty trailing fields both bind as null, so only a non-empty extra field
@@ -51,20 +53,28 @@ def read_csv_as(spark: SparkSession, paths: Sequence[str], spec: TableSpec, opti
                       F.lit(0))
     lines = raw.select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("file_path"),
         F.monotonically_increasing_id().alias("line_order"),
         F.array(*fields[:n]).alias("fields"),
         last.cast("int").alias("field_count"),
     )
-    lines = lines.withColumn("file_pos", F.try_element_at(order, F.col("file_name")).cast("int"))
+    lines = lines.withColumn("file_pos", F.try_element_at(order, F.col("file_path")).cast("int"))
     return csv_text.typed(lines, spec, keep=["file_name", "file_pos", "line_order"])
 
 
-def _name(path: str) -> str:
+def base_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it for each row: absolute, with its scheme and one slash after it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:/", fs.makeQualified(p).toUri().toString())
+
+
 def read_documents(spark: SparkSession, paths: Sequence[str], doc_type: str) -> DataFrame:
     """One row per XML file: ``file_name``, ``file_path``, ``doc_type`` and the whole text in ``xml``."""
     return (spark.read.text(list(paths), wholetext=True)
-            .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path"),
+            .select(F.col("_metadata.file_name").alias("file_name"), F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("file_path"),
                     F.lit(doc_type).alias("doc_type"), F.col("value").alias("xml")))

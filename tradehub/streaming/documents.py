@@ -55,8 +55,9 @@ def run(spark: SparkSession, source_dir: str, file_glob: str = "edi_documents.pa
         finally:
             batch.unpersist()
 
-    q = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-         .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    # The path may name a file, several files, or a table stored as a folder of part files.
+    q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+         .parquet(f"{source_dir.rstrip('/')}/{file_glob}")
          .writeStream.foreachBatch(on_batch).option("checkpointLocation", staging.checkpoint_location())
          .trigger(availableNow=True).start())
     q.awaitTermination()
