@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 PRICED_LENGTHS = 192      # lengths that one pricing considers, those furthest behind first
-WORDS_KEPT = 400_000      # encoded words that a worker remembers before it starts anew
+DOCS_AT_ONCE = 256        # documents whose new words are encoded together
 ROWS_PER_BUCKET = 200_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -42,17 +42,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     shared = tok.share(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = tok.load(shared.value), {}
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                if unseen := list(set(words).difference(known)):
-                    if len(known) > WORDS_KEPT:
-                        known, unseen = {}, list(set(words))
-                    for word, encoded in zip(unseen, encoder.encode_batch(unseen, add_special_tokens=False), strict=True):
-                        known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, words)) + END_ID.to_bytes(4, "little")
+        encoder = tok.word_encoder(shared.value)
+        for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, max(len(b), 1), DOCS_AT_ONCE)):
+            rows, texts = [], [(text.as_py() or "").replace("\n", " ").split(" ") for text in batch.column(1)]
+            encoder.learn({word for words in texts for word in words})
+            for doc_id, words in zip(batch.column(0).to_pylist(), texts, strict=True):
+                ids = b"".join(map(encoder.ids.__getitem__, words)) + END_ID.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
