@@ -55,9 +55,14 @@ def run(spark: SparkSession, source_dir: str, file_glob: str = "edi_documents.pa
         finally:
             batch.unpersist()
 
-    # The path may name a file, several files, or a table stored as a folder of part files.
-    q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-         .parquet(f"{source_dir.rstrip('/')}/{file_glob}")
+    # A table stored as a folder of part files is the stream's folder; single files are picked from theirs by name.
+    whole = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{file_glob}")
+    fs = whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    is_folder = fs.exists(whole) and fs.getFileStatus(whole).isDirectory()
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    arriving = (reader.parquet(whole.toString()) if is_folder
+                else reader.option("pathGlobFilter", file_glob).parquet(source_dir))
+    q = (arriving
          .writeStream.foreachBatch(on_batch).option("checkpointLocation", staging.checkpoint_location())
          .trigger(availableNow=True).start())
     q.awaitTermination()
