@@ -244,7 +244,7 @@ def _nested_lt(li: Column) -> Column:
     return _first_ref(nested)
 
 
-def receipt_lines(docs: DataFrame) -> DataFrame:
+def receipt_lines(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines at either depth; direct lines numbered first, then packed ones."""
     levels = F.coalesce(F.col("doc.OrderLevel"), F.array())
     direct = F.flatten(F.transform(levels, lambda o: F.coalesce(o["LineItem"], F.array())))
@@ -256,10 +256,10 @@ def receipt_lines(docs: DataFrame) -> DataFrame:
         F.transform(direct, lambda li: F.struct(F.lit(False).alias("packed"), li.alias("li"))),
         F.transform(packed, lambda li: F.struct(F.lit(True).alias("packed"), li.alias("li"))),
     )
-    x = docs.select("doc_id", F.posexplode(tagged).alias("pos", "t"))
+    x = docs.select("doc_id", *keep, F.posexplode(tagged).alias("pos", "t"))
     li = F.col("t.li")
     return x.select(
-        "doc_id",
+        "doc_id", *keep,
         (F.col("pos") + 1).cast("int").alias("line_number"),
         F.col("t.packed").alias("packed"),
         li["ItemDetail"]["VendorPartNumber"].alias("vendor_part"),
@@ -288,26 +288,26 @@ def shipment_headers(docs: DataFrame) -> DataFrame:
     )
 
 
-def shipment_lines(docs: DataFrame) -> DataFrame:
+def shipment_lines(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """OrderLevel > PackLevel > ItemLevel > ShipmentLine, positions kept.
 
     An order level without an OrderHeader is skipped whole.
     """
-    o = (docs.select("doc_id", F.posexplode("doc.OrderLevel").alias("opos", "ol"))
+    o = (docs.select("doc_id", *keep, F.posexplode("doc.OrderLevel").alias("opos", "ol"))
          .filter(F.col("ol.OrderHeader").isNotNull()))
-    p = o.select("doc_id", "opos", F.col("ol.OrderHeader").alias("oh"),
+    p = o.select("doc_id", *keep, "opos", F.col("ol.OrderHeader").alias("oh"),
                  F.posexplode("ol.PackLevel").alias("ppos", "pl"))
-    i = p.select("doc_id", "opos", "oh", "ppos", F.col("pl.Pack.ShippingSerialID").alias("serial"),
+    i = p.select("doc_id", *keep, "opos", "oh", "ppos", F.col("pl.Pack.ShippingSerialID").alias("serial"),
                  F.posexplode("pl.ItemLevel").alias("ipos", "il"))
     il = F.col("il")
-    i = i.select("doc_id", "opos", "oh", "ppos", "serial", "ipos",
+    i = i.select("doc_id", *keep, "opos", "oh", "ppos", "serial", "ipos",
                  first_where(il["PhysicalDetails"], lambda d: d["WeightQualifier"] == "G", "PackWeight").alias("gross_weight"),
                  first_where(il["PhysicalDetails"], lambda d: d["WeightQualifier"] == "N", "PackWeight").alias("net_weight"),
                  _first_ref(il["References"]).alias("lt_reference"),
                  F.posexplode(il["ShipmentLine"]).alias("lpos", "sl"))
     sl = F.col("sl")
     return i.select(
-        "doc_id",
+        "doc_id", *keep,
         (F.col("opos") + 1).cast("int").alias("order_pos"),
         (F.col("ppos") + 1).cast("int").alias("pack_pos"),
         (F.col("ipos") + 1).cast("int").alias("item_pos"),

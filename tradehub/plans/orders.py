@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradehub.functions.columns import (ORDER_UOM_MAP, concat_skip_nulls, first_where, normalize_uom, to_qty)
@@ -416,3 +419,44 @@ def process_purchase_orders(spark: SparkSession, data_dir: str, as_of: str = DEF
         "ship_date", "arrival_date", "latest_date", "earliest_date", "references", "source", "currency", "order_type",
         F.col("error_code").alias("header_error_code"), F.col("error_message").alias("header_error_message"))
     return h.join(lines.drop("flag"), "doc_id", "left").withColumn("flag", F.lit("N"))
+
+
+REVISED = ("vendor_part", "order_qty", "uom", "price")
+
+
+def _differs(field: str):
+    old, new = F.col(f"old.{field}"), F.col(f"new.{field}")
+    if field == "uom":
+        return ~normalize_uom(old, ORDER_UOM_MAP).eqNullSafe(normalize_uom(new, ORDER_UOM_MAP))
+    if field == "vendor_part":
+        return ~old.eqNullSafe(new)
+    return ~F.coalesce(to_qty(old) == to_qty(new), old.eqNullSafe(new))
+
+
+def order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that a resent purchase order adds, removes or changes against its previous version.
+
+    The documents of one partner and PO number are its versions by landing time.  Every line goes to its own version as
+    the new side and to the next one as the old side, so one grouping pairs them.  Quantities and prices compare as
+    numbers where both are, units after mapping.
+    """
+    docs = parsed(spark, data_dir, "850", reuse=True)
+    header = F.col("doc.Header.OrderHeader")
+    keys = docs.select("doc_id", "created_at", header["TradingPartnerId"].alias("partner"),
+                       header["PurchaseOrderNumber"].alias("po_number")).dropna(subset=["partner", "po_number"])
+    order = Window.partitionBy("partner", "po_number").orderBy("created_at", "doc_id")
+    versions = keys.withColumn("version", F.row_number().over(order)).withColumn("versions", F.count("*").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).filter("versions > 1")
+    lines = shred.order_lines(docs).select("doc_id", "line_number", F.struct(*REVISED).alias("line"))
+    sides = F.array(F.struct(F.col("version"), F.lit(True).alias("is_new")),
+                    F.struct((F.col("version") + 1).alias("version"), F.lit(False).alias("is_new")))
+    x = (lines.join(versions, "doc_id").select("partner", "po_number", "versions", "line_number", "line", F.explode(sides).alias("side"))
+         .filter("side.version between 2 and versions"))
+    pairs = x.groupBy("partner", "po_number", F.col("side.version").alias("version"), "line_number").agg(
+        F.max(F.when(~F.col("side.is_new"), F.col("line"))).alias("old"), F.max(F.when(F.col("side.is_new"), F.col("line"))).alias("new"))
+    change = (F.when(F.col("old").isNull(), F.lit("ADDED")).when(F.col("new").isNull(), F.lit("REMOVED"))
+              .when(reduce(or_, map(_differs, REVISED)), F.lit("CHANGED")))
+    names = {"part": "vendor_part", "qty": "order_qty", "uom": "uom", "price": "price"}
+    return pairs.withColumn("change", change).filter("change is not null").select(
+        "partner", "po_number", F.col("version").cast("int").alias("version"), "line_number", "change",
+        *[F.col(f"{side}.{field}").alias(f"{side}_{short}") for short, field in names.items() for side in ("old", "new")])
