@@ -67,6 +67,14 @@ def test_line_states_follow_the_order_of_acknowledgements(spark):
     assert found == {"a": ("Y", None), "b": ("E", "BAD"), "c": ("E", "PARENT_ERROR"), "d": ("N", None)}
 
 
+def test_acknowledgements_change_document_states(spark, small_dir):
+    report = acks.acknowledge_documents(spark, small_dir).filter("document_flag is not null").collect()
+    written = VersionedTable(spark, "document_states", namespace_for(small_dir)).read().collect()
+    expected = {(r.doc_type, r.doc_key): (r.document_flag, r.document_error_code) for r in report}
+    assert expected and {(r.doc_type, r.doc_key): (r.flag, r.error_code) for r in written} == expected
+    assert len(written) == sum({(r.doc_type, r.doc_key): r.documents for r in report}.values())
+
+
 def same_number(a, b):
     return a == b or (bf.qty(a) is not None and bf.qty(a) == bf.qty(b))
 
