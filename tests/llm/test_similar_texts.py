@@ -145,6 +145,22 @@ def test_similar_lines_are_found(spark):
     assert found.agg({"removed_lines": "sum"}).first()[0] >= 0.95 * similar > 200
 
 
+def test_similar_lines_among_many_of_one_template(spark):
+    rng = random.Random(12)
+    template = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=320))
+
+    def line():
+        return template + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=75))
+    lines = [line() for _ in range(3000)]
+    copies = [text[:-12] + "".join(rng.choices("0123456789", k=12)) for text in lines[:1000]]
+    alike = [line_dedup.similarity_of(a.encode(), b.encode()) for a, b in zip(lines, copies, strict=False)]
+    apart = [line_dedup.similarity_of(a.encode(), b.encode()) for a, b in zip(lines, lines[1:], strict=False)]
+    assert min(alike) >= 0.85 and 0.6 < max(apart) < line_dedup.SIMILARITY
+    found = line_dedup.deduplicate_lines(documents(spark, [*lines, *copies])).where("removed_lines > 0")
+    gone = {r.doc_id for r in found.select("doc_id").collect()}
+    assert min(gone) >= 3000 and len(gone) >= 995
+
+
 def test_quality_on_held_out_documents(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/../sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{medium_dir}/../sf0.1/labels.parquet").where("doc_id is not null")

@@ -158,7 +158,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     return connected_components(rows.join(first.drop("last"), "signature").select("first", "doc_id").distinct())
 
 
-def block_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+def block_pairs(sets: DataFrame, groups: DataFrame, percent: float = PERCENT) -> DataFrame:
     """(component, i, j, doc_id): which documents meet in which comparison.
 
     Each group is cut into blocks by size; only blocks that can hold sets of similar size meet.
@@ -169,12 +169,12 @@ def block_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
                       .withColumn("block", F.coalesce(F.floor(weight / BLOCK_SHINGLES), F.lit(0))), "group-members")
     blocks = members.groupBy("component", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     pairs = (blocks.toDF("component", "i", "least_i", "most_i").join(blocks.toDF("component", "j", "least_j", "most_j"), "component")
-             .where((F.col("i") <= F.col("j")) & (F.col("most_i") * 100 >= F.col("least_j") * PERCENT)).select("component", "i", "j"))
+             .where((F.col("i") <= F.col("j")) & (F.col("most_i") * 100 >= F.col("least_j") * percent)).select("component", "i", "j"))
     sides = pairs.select("*", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
     return members.join(sides, ["component", "block"]).select("component", "i", "j", "doc_id")
 
 
-def linked(sets: list[np.ndarray]) -> np.ndarray:
+def linked(sets: list[np.ndarray], percent: float = PERCENT) -> np.ndarray:
     """For each set the first set of those that similarity links connect it with, here."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -190,7 +190,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((len(sets), min(FEATURES_AT_ONCE, int(number[-1]) + 1 - first)), dtype=np.float32)
         has[owner[a:b], feature[a:b] - first] = 1
         common += has @ has.T
-    similar = 100 * common.astype(np.int64) >= PERCENT * (sizes[:, None] + sizes[None, :] - common.astype(np.int64))
+    similar = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :] - common.astype(np.int64))
     np.fill_diagonal(similar, True)
     first = np.arange(len(sets))
     while True:
@@ -201,13 +201,13 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         first = lower
 
 
-def similar_documents(sets: DataFrame, meetings: DataFrame) -> DataFrame:
+def similar_documents(sets: DataFrame, meetings: DataFrame, percent: float = PERCENT) -> DataFrame:
     """Links (a, b) that connect the similar documents of every block pair."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, ids, hashes = None, [], []
 
         def links() -> list[tuple[int, int]]:
-            return [(ids[f], ids[i]) for i, f in enumerate(linked(hashes)) if f != i] if len(ids) > 1 else []
+            return [(ids[f], ids[i]) for i, f in enumerate(linked(hashes, percent)) if f != i] if len(ids) > 1 else []
 
         for batch in batches:
             found = []
