@@ -145,6 +145,17 @@ def test_similar_lines_are_found(spark):
     assert found.agg({"removed_lines": "sum"}).first()[0] >= 0.95 * similar > 200
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz0123456789", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "漢字仮名交文行日本語学校生活時間場所電車"])
+def test_lines_with_one_other_character(spark, letters):
+    rng = random.Random(5)
+    lines = ["".join(rng.sample(letters * 4, k=30 + i % 41)) for i in range(410)]
+    at = [rng.randrange(len(line)) for line in lines]
+    copies = [line[:i] + "#" + line[i + 1:] for line, i in zip(lines, at, strict=True)]
+    found = line_dedup.deduplicate_lines(documents(spark, [*lines, *copies])).where("removed_lines > 0")
+    gone = {r.doc_id for r in found.select("doc_id").collect()}
+    assert min(gone) >= 410 and len(gone) >= 0.98 * 410
+
+
 def test_similar_lines_among_many_of_one_template(spark):
     rng = random.Random(12)
     template = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=320))

@@ -17,7 +17,7 @@ Steps, each over all documents that are left:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -201,8 +201,12 @@ def linked(sets: list[np.ndarray], percent: float = PERCENT) -> np.ndarray:
         first = lower
 
 
-def similar_documents(sets: DataFrame, meetings: DataFrame, percent: float = PERCENT) -> DataFrame:
-    """Links (a, b) that connect the similar documents of every block pair."""
+def similar_documents(sets: DataFrame, meetings: DataFrame, percent: float = PERCENT,
+                      shingles: Callable[..., np.ndarray] = np.asarray) -> DataFrame:
+    """Links (a, b) that connect the similar documents of every block pair.
+
+    ``shingles`` makes the set of distinct shingles from the last column of ``sets``.
+    """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, ids, hashes = None, [], []
 
@@ -216,12 +220,12 @@ def similar_documents(sets: DataFrame, meetings: DataFrame, percent: float = PER
                     found += links()
                     key, ids, hashes = new, [], []
                 ids.append(doc_id)
-                hashes.append(np.asarray(own))
+                hashes.append(shingles(own))
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
         yield pd.DataFrame(links(), columns=["a", "b"], dtype="int64")
 
     keys = ["component", "i", "j"]
-    rows = meetings.join(sets.select("doc_id", "hashes"), "doc_id").repartition(*keys).sortWithinPartitions(*keys)
+    rows = meetings.join(sets.select("doc_id", F.col(sets.columns[-1]).alias("hashes")), "doc_id").repartition(*keys).sortWithinPartitions(*keys)
     return rows.select(*keys, "doc_id", "hashes").mapInPandas(compare, "a long, b long")
 
 
