@@ -1,6 +1,6 @@
 """Licence scans by canonical digest.
 
-A text is brought to a canonical form (lower case, no punctuation, no copyright lines, one spelling for words
+A text is brought to a canonical form (lower case, no punctuation, no copyright statements, one spelling for words
 that are written in several ways) and hashed.  Texts with the same digest as a known licence text are that licence.
 Whole documents are compared, and so are their paragraphs and lines, since notices are often embedded.  Longer texts
 of several paragraphs are also looked for anywhere in a document.  ``license_texts`` holds full texts by SPDX identifier.
@@ -24,6 +24,17 @@ EQUIVALENT = (("licence", "license"), ("licenced", "licensed"), ("sublicence", "
 # Every known text holds one of these, so texts with none of them need no canonical form.
 MARKS = "licen|permission|redistribution|public domain|warranty"
 
+# A copyright statement starts a line: the word or sign, then (c), a year, a placeholder or a name.  It ends with the line or
+# where licence wording follows.  Wording that wraps before "copyright holders" or "(c) You must" is none.
+_WORDING = ("holders?|owners?|notices?|licen[sc]es?|laws?|statements?|interests?|disclaimers?|permission|protection|treat(?:y|ies)|"
+            "and|or|is|in|to|of|as|for|on|that|this|if|may|shall|will|can|are|act|status|information|rights?")
+COPYRIGHT = (
+    r"(?m)^[^\p{L}\p{N}\n©(]*(?:"
+    rf"(?i:copyright)\b[\s:&&[^\n]]*(?:(?i:\(c\)|©|\d{{4}}|[\[<{{])|(?!(?i:{_WORDING})\b)\p{{Lu}})"
+    r"|©|(?i:\(c\))[ \t]*(?:(?i:copyright)\b|\d{4}|(?:\p{Lu}[\p{L}.&-]*[ ,\t]*)+$))"
+    r".*?(?=$|[.,;)][ \t]+(?i:(?:is |are )?(?:licen[sc]ed|released|distributed|dedicated|permission|redistribution|this |the above)))"
+    r"|^\W*(?i:all rights reserved)\W*?$")
+
 LONG_TEXT = 300         # characters of a canonical text from which it is looked for anywhere in a document
 
 MIT_TITLES = ("", "MIT License ", "The MIT License ", "The MIT License (MIT) ", "MIT License (MIT) ", "Expat License ")
@@ -106,8 +117,8 @@ def known_texts() -> list[tuple[str, str]]:
 
 
 def canonical(text: Column) -> Column:
-    """One form for texts that differ in case, punctuation, copyright lines or equivalent spellings."""
-    text = F.regexp_replace(text, r"(?im)^\W*(copyright|\(c\)|©).*$", " ")
+    """One form for texts that differ in case, punctuation, copyright statements or equivalent spellings."""
+    text = F.regexp_replace(text, COPYRIGHT, " ")
     text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     for found, meant in EQUIVALENT:
         text = F.regexp_replace(text, rf"\b{found}\b", meant)
