@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -91,6 +92,17 @@ def test_small_blocks_find_the_same(spark, monkeypatch):
     check_components(near_dup.similarity_components(documents(spark, texts)), texts)
 
 
+def test_blocks_of_a_large_group(spark):
+    members = spark.range(20_000).selectExpr("1L as component", "900 + id % 3 as n", "id as doc_id")
+    blocks = near_dup.in_blocks(members, 16)
+    sizes = blocks.groupBy("block").agg({"*": "count", "n": "max"}).orderBy("block").collect()
+    assert [r["count(1)"] for r in sizes] == [near_dup.BLOCK_DOCS] * 39 + [20_000 - 39 * near_dup.BLOCK_DOCS]
+    assert [r["max(n)"] for r in sizes] == sorted(r["max(n)"] for r in sizes)
+    # Documents are only sorted within a bucket of a group.
+    specs = re.findall(r"windowspecdefinition\(([^)]*doc_id#[^)]*)", blocks._jdf.queryExecution().optimizedPlan().toString())
+    assert specs and all("bucket#" in spec for spec in specs)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_components_of_random_graphs(spark, seed):
     rng = random.Random(seed)

@@ -38,6 +38,7 @@ SPARE_PARTS = 1.5            # parts of the domain, as a multiple of the differe
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 1 << 19
 FEATURES_AT_ONCE = 4096
+ROWS_PER_BUCKET = 200_000
 
 
 def _level(size: float) -> int:
@@ -158,15 +159,29 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     return connected_components(rows.join(first.drop("last"), "signature").select("first", "doc_id").distinct())
 
 
+def in_blocks(members: DataFrame, buckets: int) -> DataFrame:
+    """``members`` (component, n, doc_id) with their block: by size, about BLOCK_SHINGLES shingles each.
+
+    Weights are summed by hash bucket first, so no task numbers all documents of a large group.
+    """
+    dealt = members.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets))).withColumn(
+        "weight", F.greatest("n", F.lit(BLOCK_SHINGLES // BLOCK_DOCS)))
+    before = Window.partitionBy("component").orderBy("n", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("component", "n", "bucket").agg(F.sum("weight").alias("sum")).withColumn(
+        "start", F.coalesce(F.sum("sum").over(before), F.lit(0))).drop("sum")
+    within = Window.partitionBy("component", "n", "bucket").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    weight = F.col("start") + F.coalesce("inside", F.lit(0))
+    return (dealt.withColumn("inside", F.sum("weight").over(within)).join(starts, ["component", "n", "bucket"])
+            .select(*members.columns, F.floor(weight / BLOCK_SHINGLES).alias("block")))
+
+
 def block_pairs(sets: DataFrame, groups: DataFrame, percent: float = PERCENT) -> DataFrame:
     """(component, i, j, doc_id): which documents meet in which comparison.
 
     Each group is cut into blocks by size; only blocks that can hold sets of similar size meet.
     """
-    weight = F.sum(F.greatest("n", F.lit(BLOCK_SHINGLES // BLOCK_DOCS))).over(
-        Window.partitionBy("component").orderBy("n", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
-    members = written(sets.select("doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-                      .withColumn("block", F.coalesce(F.floor(weight / BLOCK_SHINGLES), F.lit(0))), "group-members")
+    grouped = sets.select("doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    members = written(in_blocks(grouped, 16 + groups.count() // ROWS_PER_BUCKET), "group-members")
     blocks = members.groupBy("component", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     pairs = (blocks.toDF("component", "i", "least_i", "most_i").join(blocks.toDF("component", "j", "least_j", "most_j"), "component")
              .where((F.col("i") <= F.col("j")) & (F.col("most_i") * 100 >= F.col("least_j") * percent)).select("component", "i", "j"))
