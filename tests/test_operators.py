@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tradehub.operators import lookup as lk
-from tradehub.operators import state, sync
+from tradehub.operators import rollup, state, sync
 
 ACK = "ack_id bigint, doc_type string, level string, doc_key string, flag string, error_code string, created_at timestamp_ntz"
 MISMATCH = "PRE_VALIDATION_MISMATCH_ERROR"
@@ -116,3 +116,13 @@ def test_units_and_quantities_from_dirty_text(spark):
                                        to_qty(F.col("qty"))).collect()]
     assert out == [("CS", "CS", Decimal("12.000000")), ("LBS", "LB", None), ("LBS", "LB", Decimal("5.000000")),
                    ("EA", "EA", Decimal("-3.500000")), (None, None, None), ("CS", "CS", None)]
+
+
+def test_many_events_at_one_cycle(spark):
+    members = spark.createDataFrame([("a", "b", "S0", "a"), ("b", "a", "S0", "a"), ("c", "d", "S0", "c"), ("d", "c", None, "c")],
+                                    "run_id string, parent_id string, status string, cycle string")
+    events = spark.range(30_001).selectExpr("if(id % 2 = 0, 'a', 'c') as node", "30001 - id as seq", "concat('S', id) as value")
+    settled = rollup.settle_cycles(members, events)
+    assert dict(settled.collect()) == {"a": "S0", "b": "S0", "c": "S1", "d": None}
+    # Events are read as a stream of rows, not gathered by cycle.
+    assert "FlatMapCoGroups" not in settled._jdf.queryExecution().optimizedPlan().toString()

@@ -20,6 +20,8 @@ the new status already or none.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,17 +53,31 @@ def cycles(runs: DataFrame) -> DataFrame:
 def settle_cycles(members: DataFrame, events: DataFrame) -> DataFrame:
     """(node, final) of the runs on cycles after ``events`` (node, seq, value), applied one after another.
 
-    ``members`` has run_id, parent_id, status and cycle.  Cycles are errors in the data and short, so each is one task's work.
+    ``members`` has run_id, parent_id, status and cycle.  Cycles are errors in the data and short, but any number of events can
+    arrive at one: they are read in order, row by row, so a task holds only the runs of its current cycle.
     """
-    def settle(runs: pd.DataFrame, arriving: pd.DataFrame) -> pd.DataFrame:
-        status, parent = dict(zip(runs["run_id"], runs["status"], strict=True)), dict(zip(runs["run_id"], runs["parent_id"], strict=True))
-        for node, value in arriving.sort_values("seq")[["node", "value"]].itertuples(index=False):
-            while status[node] is not None and status[node] != value:
-                status[node], node = value, parent[node]
-        return pd.DataFrame({"node": list(status), "final": list(status.values())})
-
-    arriving = events.join(members.select(F.col("run_id").alias("node"), F.col("cycle").alias("met")), "node")
-    return members.groupBy("cycle").cogroup(arriving.groupBy("met")).applyInPandas(settle, "node string, final string")
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, status, parent = None, {}, {}
+        for batch in batches:
+            done = []
+            for cycle, event, node, above, value in batch[["cycle", "event", "node", "parent_id", "value"]].itertuples(index=False):
+                if cycle != current:
+                    done += status.items()
+                    current, status, parent = cycle, {}, {}
+                if not event:
+                    status[node], parent[node] = value, above
+                    continue
+                while status[node] is not None and status[node] != value:
+                    status[node], node = value, parent[node]
+            yield pd.DataFrame(done, columns=["node", "final"])
+        yield pd.DataFrame(list(status.items()), columns=["node", "final"])
+
+    runs = members.select("cycle", F.lit(False).alias("event"), F.lit(None).cast("long").alias("seq"), F.col("run_id").alias("node"),
+                          "parent_id", F.col("status").alias("value"))
+    arriving = events.join(members.select(F.col("run_id").alias("node"), "cycle"), "node").select(
+        "cycle", F.lit(True).alias("event"), F.col("seq").cast("long").alias("seq"), "node", F.lit(None).cast("string").alias("parent_id"), "value")
+    rows = runs.union(arriving).repartition("cycle").sortWithinPartitions("cycle", "event", "seq")
+    return rows.mapInPandas(settle, "node string, final string")
 
 
 def heights(runs: DataFrame) -> DataFrame:
