@@ -138,3 +138,15 @@ def test_plan_places_every_piece(seed):
 
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("x", "/there") == "/there/x" and tokenizer_file("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
+
+
+def test_few_lengths_without_a_full_pattern():
+    counts = np.zeros(4097, dtype=np.int64)
+    counts[[2060, 1046, 1035, 1000]] = 6000, 6000, 6000, 12000
+    plan = packing.plan_sequences(counts, 4096)
+    assert sum(group.times for group in plan) == 9000
+    packed = np.zeros_like(counts)
+    for group in plan:
+        assert sum(group.pieces) <= 4096
+        np.add.at(packed, group.pieces, group.times)
+    assert (packed == counts).all()

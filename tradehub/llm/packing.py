@@ -1,10 +1,11 @@
 """Packing of documents into token sequences of fixed length, with as few sequences as possible.
 
-The lengths' histogram has at most one entry per length, whatever the number of documents.  Over it, a
-configuration linear program is solved: which patterns of lengths fill a sequence, and how often to use each.
-Multiplicative weights price the lengths that lag behind, knapsack dynamic programming finds the best pattern at those
-prices, and whole multiples of each pattern are taken.  What rounding leaves is packed by best fit, also on the
-histogram.  Spark then ranks the pieces of each length and gives them their places in the plan.
+The lengths' histogram has at most one entry per length, whatever the number of documents.  Over it, patterns of
+lengths that fill a sequence to the last token are taken first, in whole multiples, and best fit packs the rest.  Where that
+needs more sequences than the tokens alone would, the configuration linear program is solved: multiplicative weights price
+the lengths that lag behind, knapsack dynamic programming finds the best pattern at those prices, and the average of all
+patterns, rounded down, is used; best fit packs what rounding leaves.  The plan with the fewest sequences counts.
+Spark then ranks the pieces of each length and gives them their places in the plan.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 PRICED_LENGTHS = 192      # lengths that one pricing considers, those furthest behind first
+PRICINGS, PRICE_RATE = 300, 0.1
 DOCS_AT_ONCE = 256        # documents whose new words are encoded together
 ROWS_PER_BUCKET = 200_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -90,7 +92,7 @@ class Group:
 
 
 def fill_by_patterns(counts: np.ndarray, capacity: int) -> tuple[list[Group], np.ndarray]:
-    """Whole multiples of the patterns that the linear program uses, and the counts they leave.
+    """Whole multiples of patterns without a free token, and the counts they leave.
 
     counts[l] is the number of pieces of length l.  Only patterns that fill a sequence to the last token are taken.
     """
@@ -145,12 +147,40 @@ def fill_by_best_fit(counts: np.ndarray, capacity: int) -> list[Group]:
     return [group for groups in open_groups.values() for group in groups if group.pieces]
 
 
+def fill_by_linear_program(counts: np.ndarray, capacity: int) -> tuple[list[Group], np.ndarray]:
+    """The patterns of a fractional solution of the configuration linear program, rounded down, and the counts they leave."""
+    at = np.flatnonzero(counts)
+    weights, covered, used = np.ones(len(at)), np.zeros(len(at)), defaultdict(float)
+    for _ in range(PRICINGS):
+        pattern = best_pattern(at, weights / counts[at], counts[at], capacity)
+        units = np.array([pattern.get(length, 0) for length in at.tolist()])
+        times = (counts[at][units > 0] / units[units > 0]).min()
+        share = units * times / counts[at]
+        weights *= np.exp(-PRICE_RATE * share)
+        weights /= weights.sum()
+        covered += share
+        used[tuple(sorted(pattern.items(), reverse=True))] += times
+    left, groups = counts.copy(), []
+    for pattern, times in sorted(used.items(), key=lambda item: -item[1]):
+        whole = min(int(times / max(covered.min(), 1)), *(int(left[length]) // n for length, n in pattern))
+        if whole:
+            groups.append(Group([length for length, n in pattern for _ in range(n)], whole))
+            for length, n in pattern:
+                left[length] -= n * whole
+    return groups, left
+
+
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[Group]:
-    """The pattern plan with its rest packed by best fit, or best fit alone if that needs fewer sequences."""
+    """The plan with the fewest sequences: by full patterns, by best fit alone, or by the linear program if those leave a gap."""
+    def sequences(plan: list[Group]) -> int:
+        return sum(group.times for group in plan)
+
     groups, left = fill_by_patterns(counts, capacity)
-    groups += fill_by_best_fit(left, capacity)
-    plain = fill_by_best_fit(counts, capacity)
-    return min(groups, plain, key=lambda plan: sum(group.times for group in plan))
+    best = min(groups + fill_by_best_fit(left, capacity), fill_by_best_fit(counts, capacity), key=sequences)
+    if sequences(best) * capacity - int(counts @ np.arange(len(counts))) >= capacity:
+        groups, left = fill_by_linear_program(counts, capacity)
+        best = min(best, groups + fill_by_best_fit(left, capacity), key=sequences)
+    return best
 
 
 def places(groups: list[Group]) -> dict[int, np.ndarray]:
