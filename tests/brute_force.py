@@ -28,6 +28,22 @@ def parse(xml: str, doc_type: str):
     return root, None
 
 
+def elements(parent, path=(), positions=()):
+    """(path, positions, element) of everything below ``parent``."""
+    for i, el in enumerate(parent):
+        here = (*path, el.tag), (*positions, 1 + sum(e.tag == el.tag for e in parent[:i]))
+        yield *here, el
+        yield from elements(el, *here)
+
+
+def staged_sections(root, doc_type):
+    """(section, positions, element) of all sections but shipment order levels without an order."""
+    for path, positions, el in elements(root):
+        orders = root.findall("OrderLevel")
+        if len(el) and not (doc_type == "945" and path[0] == "OrderLevel" and orders[positions[0] - 1].find("OrderHeader") is None):
+            yield "/".join(path), ".".join(map(str, positions)), el
+
+
 def text(el, path: str | None = None):
     """Leaf text as written; empty or missing is None."""
     if el is None:
@@ -449,16 +465,8 @@ def resolve_receipt_lot(rows):
                   for li in op.findall("LineItem")]
         for n, li in enumerate(direct + packed, 1):
             own = first_ref(li)
-            nested = None
-            for child in li:
-                if child.tag == "References":
-                    continue
-                for r in child.iter("References"):
-                    if text(r, "ReferenceQual") == "LT":
-                        nested = text(r, "ReferenceID")
-                        break
-                if nested is not None:
-                    break
+            deeper = [r for child in li for r in child.iter("References") if r is not child and text(r, "ReferenceQual") == "LT"]
+            nested = text(deeper[0], "ReferenceID") if deeper else None
             wh = text(li.find("ItemDetail"), "WarehouseLotID")
             if own is not None:
                 out[(doc_id, n)] = (own, "REFERENCE")
@@ -472,43 +480,25 @@ def resolve_receipt_lot(rows):
 
 
 def match_fulfillment(rows, orgs, items, orders, lines, deliveries):
+    """Every combination of item, open order, order line and delivery line, numbered with nulls last."""
     wh = resolve_warehouse(rows, orgs)
+    nothing = [dict.fromkeys(("item_id", "header_id", "line_id", "delivery_detail_id", "ordered_qty", "override_flag", "flex_context"))]
     out = {}
     for key, ln in shipment_lines(rows).items():
-        doc_id = key[0]
-        org = wh[doc_id][1]
-        vendor, order_no = ln[4], ln[0]
-        item_ids = sorted({i["item_id"] for i in items if org is not None and vendor is not None
-                           and i["item_number"] == vendor and i["org_id"] == org})
+        org, vendor, order_no = wh[key[0]][1], ln[4], ln[0]
+        found = {i["item_id"] for i in items if None not in (org, vendor) and (i["item_number"], i["org_id"]) == (vendor, org)}
         combos = []
-        for item_id in item_ids:
-            hs = [o for o in orders if order_no is not None and o["source_order_number"] == order_no
-                  and o["status"] == "OPEN" and o["canceled_flag"] == "N" and o["cancel_request_date"] is None
-                  and o["flex_context"] == "EDI"]
-            if not hs:
-                combos.append((item_id, None, None, None, None, None))
-                continue
-            for h in hs:
-                ls = [sl for sl in lines if sl["header_id"] == h["header_id"] and sl["item_id"] == item_id]
-                if not ls:
-                    combos.append((item_id, h["header_id"], None, None, None, h["override_flag"]))
-                    continue
-                for sl in ls:
-                    ds = [d for d in deliveries if d["line_id"] == sl["line_id"] and d["fulfill_status"] is not None
-                          and d["fulfill_status"] != "CANCELED" and d["released_status"] == "R"]
-                    if not ds:
-                        combos.append((item_id, h["header_id"], sl["line_id"], None, sl["ordered_qty"],
-                                       h["override_flag"]))
-                    for d in ds:
-                        combos.append((item_id, h["header_id"], sl["line_id"], d["delivery_detail_id"],
-                                       sl["ordered_qty"], h["override_flag"]))
-        if not combos:
-            combos = [(None, None, None, None, None, None)]
-        return_key = (lambda c: (c[1] is not None, c[1] or 0, c[2] is not None, c[2] or 0,
-                                 c[3] is not None, c[3] or 0))
-        combos.sort(key=return_key)
-        for m, c in enumerate(combos, 1):
-            out[key + (m,)] = c
+        for item_id in found or {None}:
+            for o in [o for o in orders if order_no is not None and o["source_order_number"] == order_no and o["status"] == "OPEN"
+                      and o["canceled_flag"] == "N" and o["cancel_request_date"] is None] or nothing:
+                for sl in [sl for sl in lines if None not in (item_id, o["header_id"]) and sl["header_id"] == o["header_id"]
+                           and sl["item_id"] == item_id] or nothing:
+                    for d in [d for d in deliveries if sl["line_id"] is not None and d["line_id"] == sl["line_id"]
+                              and d["fulfill_status"] not in (None, "CANCELED") and d["released_status"] == "R"] or nothing:
+                        combos.append((item_id, o["header_id"], sl["line_id"], d["delivery_detail_id"], sl["ordered_qty"],
+                                       o["override_flag"] if o["flex_context"] == "EDI" else None))
+        combos.sort(key=lambda c: [(v is None, v or 0) for v in (c[1], c[2], c[3], c[0])])
+        out.update({key + (m,): c for m, c in enumerate(combos, 1)})
     return out
 
 

@@ -52,7 +52,10 @@ def test_loads_build_on_each_other(spark, small_dir, tmp_path):
 VERDICTS = [("<Order><a/></Order>", True), ("<Order/>", True), ('<Order a="/>"/>', True), ("<Order></Order>junk", False),
             ("<Order></Order><Order></Order>", False), ("<Order></Order></Order>", False), ("<Order></Order><!-- open", False),
             ("<Order></Order >\n<!-- </Order> --> <?end x?>\n", True), ("<!DOCTYPE Order>\n<Order></Order>", True),
-            ('<?xml version="1.0"?><!-- a --><?style x?><Order><![CDATA[</Order>]]></Order>', True), ("<Order/>junk", False)]
+            ('<?xml version="1.0"?><!-- a --><?style x?><Order><![CDATA[</Order>]]></Order>', True), ("<Order/>junk", False),
+            ("<Order><Note><Order>7</Order></Note></Order>", True), ('<Order><Order a=">"><Order/></Order><Order></Order></Order> ', True),
+            ("<Order><Order></Order></Order><Order></Order>", False), ("<Order><Order></Order></Order>x", False),
+            ("<Order><Orders></Orders></Order>", True)]
 
 
 def test_document_verdicts(spark):

@@ -51,15 +51,9 @@ ORDER = {
     "Summary": leaves("TotalAmount", "TotalLineItemNumber"),
 }
 
-# A receipt line may carry LT references below its own children too.
-_NESTED_REFS = {"References*": REFERENCES}
 RECEIPT_LINE = {
-    "ItemDetail": {**leaves("VendorPartNumber", "ShipQty", "ShipQtyUOM", "WarehouseLotID"), **_NESTED_REFS},
+    "ItemDetail": leaves("VendorPartNumber", "ShipQty", "ShipQtyUOM", "WarehouseLotID"),
     "References*": REFERENCES,
-    "DetailResponse*": {**leaves("ReceivingConditionCode"), **_NESTED_REFS},
-    "ProductOrItemDescription*": {**leaves("ProductDescription"), **_NESTED_REFS},
-    "PhysicalDetails*": {**leaves("WeightQualifier", "PackWeight"), **_NESTED_REFS},
-    "Notes*": NOTES,
 }
 RECEIPT = {
     "Header": {

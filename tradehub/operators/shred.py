@@ -41,14 +41,26 @@ def root_element(xml: Column) -> Column:
 def ends_with_root(xml: Column, root: Column) -> Column:
     """Whether only blanks, comments and instructions follow the root element's end.
 
-    The parser stops there, so a second root, a stray end tag or other text after it goes unseen by it.
+    The parser stops there, so a second root, a stray end tag or other text after it goes unseen by it.  The root's end is
+    its name's last end tag; elements of that name inside it must all be closed before.
     """
     plain = F.when(F.instr(xml, "<!--") + F.instr(xml, "<![CDATA[") > 0,
                    F.regexp_replace(xml, r"<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>", " ")).otherwise(xml)
-    pieces = F.split(plain, F.concat(F.lit(r"</\Q"), root, F.lit(r"\E\s*>")), 2)
+    start = F.concat(F.lit(r"<\Q"), root, F.lit(r"\E(?:\s(?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)?(?<!/)>"))
     alone = F.regexp_extract(plain, r"^[\s\S]*?<[A-Za-z_](?:[^<>\"'/]|/(?!>)|\"[^\"]*+\"|'[^']*+')*+/>([\s\S]*)$", 1)
-    rest = F.when(F.size(pieces) > 1, F.get(pieces, F.lit(1))).otherwise(alone)
-    return F.length(F.regexp_replace(rest, r"\s+|<\?[\s\S]*?\?>", "")) == 0
+
+    def closed(pieces: Column) -> Column:
+        ends = F.size(pieces) - 1
+        rest = F.when(ends > 0, F.element_at(pieces, -1)).otherwise(alone)
+        inner = F.slice(pieces, F.lit(2), F.greatest(ends - 1, F.lit(0)))
+        unclosed = F.aggregate(inner, F.regexp_count(F.get(pieces, F.lit(0)), start), lambda left, piece: F.when(
+            left > 1, left - 1 + F.regexp_count(piece, start)).otherwise(0))
+        return ((F.length(F.regexp_replace(rest, r"\s+|<\?[\s\S]*?\?>", "")) == 0)
+                & F.when(ends > 1, unclosed == 1).otherwise(True))
+
+    # The pieces are an element of an array, so they are split once and not for each use.
+    pieces = F.split(plain, F.concat(F.lit(r"</\Q"), root, F.lit(r"\E\s*>")))
+    return F.get(F.transform(F.array(pieces), closed), F.lit(0))
 
 
 def _verdict(corrupt: Column, xml: Column, doc_type: Column) -> tuple[Column, Column]:
@@ -91,7 +103,7 @@ def parse_documents(raw: DataFrame, doc_type: str) -> DataFrame:
 def parseable(raw: DataFrame, doc_type: str) -> DataFrame:
     """Only documents that parse: ``doc_id`` and the tree (plus landing columns)."""
     return (parse_documents(raw, doc_type).filter("ok")
-            .select("doc_id", "file_name", "flag", "run_id", "created_at", "doc"))
+            .select("doc_id", "file_name", "flag", "run_id", "created_at", *set(raw.columns) & {"nested_lots"}, "doc"))
 
 
 # Header fields that name a document's partner and business key, per type.
@@ -231,21 +243,11 @@ def receipt_headers(docs: DataFrame) -> DataFrame:
     )
 
 
-def _nested_lt(li: Column) -> Column:
-    """ReferenceID of the first LT reference below the line's own children."""
-    def refs_of(arr):
-        return F.flatten(F.transform(F.coalesce(arr, F.array()), lambda e: F.coalesce(e["References"], F.array())))
-    nested = F.concat(
-        F.coalesce(li["ItemDetail"]["References"], F.array()),
-        refs_of(li["DetailResponse"]),
-        refs_of(li["ProductOrItemDescription"]),
-        refs_of(li["PhysicalDetails"]),
-    )
-    return _first_ref(nested)
-
-
 def receipt_lines(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Lines at either depth; direct lines numbered first, then packed ones."""
+    """Lines at either depth; direct lines numbered first, then packed ones.
+
+    Where ``docs`` has ``nested_lots`` (see ``sections.with_nested_lots``), each line gets its own as ``nested_lt_reference``.
+    """
     levels = F.coalesce(F.col("doc.OrderLevel"), F.array())
     direct = F.flatten(F.transform(levels, lambda o: F.coalesce(o["LineItem"], F.array())))
     packed = F.flatten(F.transform(
@@ -256,7 +258,8 @@ def receipt_lines(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.transform(direct, lambda li: F.struct(F.lit(False).alias("packed"), li.alias("li"))),
         F.transform(packed, lambda li: F.struct(F.lit(True).alias("packed"), li.alias("li"))),
     )
-    x = docs.select("doc_id", *keep, F.posexplode(tagged).alias("pos", "t"))
+    lots = ["nested_lots"] if "nested_lots" in docs.columns else []
+    x = docs.select("doc_id", *keep, *lots, F.posexplode(tagged).alias("pos", "t"))
     li = F.col("t.li")
     return x.select(
         "doc_id", *keep,
@@ -267,7 +270,7 @@ def receipt_lines(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         li["ItemDetail"]["ShipQtyUOM"].alias("uom"),
         li["ItemDetail"]["WarehouseLotID"].alias("warehouse_lot"),
         _first_ref(li["References"]).alias("lt_reference"),
-        _nested_lt(li).alias("nested_lt_reference"),
+        *[F.get(c, F.col("pos")).alias("nested_lt_reference") for c in lots],
     )
 
 
@@ -367,55 +370,6 @@ ADJUSTMENT_COLUMNS = ["doc_id", "line_number", "partner", "document_id", "doc_da
 
 # ---------------------------------------------------------------- generic
 
-def shred_sections(tree: DataFrame, column: str = "doc", key: tuple[str, ...] = ("doc_id",),
-                   prefix: str = "") -> dict[str, DataFrame]:
-    """Generic shred: one DataFrame per repeating section of any nested tree.
-
-    Each section row carries the keys of all its ancestors (``<section>_pos``
-    1-based) and the section's scalar leaves; nested structs are flattened with
-    ``__`` in their names.  Works for any schema built from structs and arrays.
-    """
-    out: dict[str, DataFrame] = {}
-
-    def leaves_of(dt: T.StructType, path: list[str]):
-        for f in dt.fields:
-            if isinstance(f.dataType, T.StructType):
-                yield from leaves_of(f.dataType, path + [f.name])
-            elif not isinstance(f.dataType, T.ArrayType):
-                yield path + [f.name]
-
-    def arrays_of(dt: T.StructType, path: list[str]):
-        for f in dt.fields:
-            if isinstance(f.dataType, T.StructType):
-                yield from arrays_of(f.dataType, path + [f.name])
-            elif isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType):
-                yield path + [f.name], f.dataType.elementType
-
-    def walk(df: DataFrame, col: str, dt: T.StructType, keys: list[str], name: str):
-        for path, elem in arrays_of(dt, []):
-            sec = (name + "/" if name else "") + "/".join(path)
-            pos = sec.replace("/", "_").lower() + "_pos"
-            arr = F.col(col)
-            for p in path:
-                arr = arr[p]
-            child = df.select(*keys, F.posexplode(arr).alias("_p", "_e"))
-            child = child.select(*keys, (F.col("_p") + 1).cast("int").alias(pos), F.col("_e"))
-            leaf_cols = [F.col("_e")[p[0]] if len(p) == 1 else _path(F.col("_e"), p) for p in leaves_of(elem, [])]
-            names = ["__".join(p) for p in leaves_of(elem, [])]
-            out[sec] = child.select(*keys, pos, *[c.alias(n) for c, n in zip(leaf_cols, names)])
-            walk(child, "_e", elem, keys + [pos], sec)
-
-    walk(tree.select(*key, F.col(column).alias("_root")), "_root",
-         tree.schema[column].dataType, list(key), prefix)
-    return out
-
-
-def _path(c: Column, p: list[str]) -> Column:
-    for x in p:
-        c = c[x]
-    return c
-
-
 def drop_documents(sections: dict[str, DataFrame], doc_ids: DataFrame) -> dict[str, DataFrame]:
     """Remove chosen documents and every row descending from them, in every section.
 

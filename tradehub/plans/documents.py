@@ -10,6 +10,7 @@ from tradehub.operators import rules
 from tradehub.operators import shred
 from tradehub.operators import state
 from tradehub.operators.doc_schemas import DOC_TYPES
+from tradehub.operators.sections import sections
 from tradehub.plans.common import DEFAULT_AS_OF, DEFAULT_RUN_ID, as_of_ts, raw_documents
 from tradehub.session import materialize
 from tradehub.sources.store import publish
@@ -136,25 +137,15 @@ def normalize_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shred_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generic shred of every document type into its repeating sections, in one long table.
+    """Every section of every document, whatever its layout, in one long table.
 
-    One row per section element: document type, section path, doc_id, the
-    element's ancestor positions joined by '.', and its scalar leaves as a map.
+    One row per element that has child elements: document type, section path, doc_id, the positions of the section and its
+    ancestors joined by '.', and its own fields as a map from name to text (of repeated ones, the first).
     """
-    raw = raw_documents(spark, data_dir)
-    out = None
-    for t in DOC_TYPES:
-        for section, df in shred.shred_sections(materialize(shred.parseable(raw, t))).items():
-            pos = [c for c in df.columns if c.endswith("_pos")]
-            leaves = [c for c in df.columns if c != "doc_id" and c not in pos]
-            x = df.select(
-                F.lit(t).alias("doc_type"), F.lit(section).alias("section"), "doc_id",
-                F.concat_ws(".", *[F.col(c).cast("string") for c in pos]).alias("position"),
-                F.map_from_arrays(F.array(*[F.lit(c) for c in leaves]), F.array(*[F.col(c) for c in leaves]))
-                .alias("fields") if leaves else F.create_map().cast("map<string,string>").alias("fields"),
-            )
-            out = x if out is None else out.unionByName(x)
-    return out
+    fields = F.transform(F.filter("fields", lambda f: f["field_pos"] == 1), lambda f: F.struct(f["field"], f["value"]))
+    rows = sections(raw_documents(spark, data_dir).select("doc_id", "doc_type", "xml"))
+    return rows.filter(F.col("staged") & (F.col("section") != "")).select(
+        "doc_type", "section", "doc_id", F.col("positions").alias("position"), F.map_from_entries(fields).alias("fields"))
 
 
 def rule_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,18 +172,13 @@ def rule_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_documents_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop shipments without a ship date from every staged section; return remaining lines.
 
-    The staged sections are the shipment header, the shipment lines and every
-    repeating section of the document tree; each loses the dropped documents
-    by an anti join and is written as a new version, and the kept lines are
-    returned.
+    The staged rows are the shipment headers, the shipment lines and the rows of every other section of the documents; each
+    table loses the dropped documents by an anti join and is written as a new version, and the kept lines are returned.
     """
-    docs = materialize(shred.parseable(raw_documents(spark, data_dir), "945"))
-    sections = {"header": shred.shipment_headers(docs), "line": shred.shipment_lines(docs)}
-    sections.update({f"section {name}": df for name, df in shred.shred_sections(docs).items()})
-    dropped = materialize(sections["header"].filter(F.col("ship_date").isNull()).select("doc_id"))
-    kept = shred.drop_documents(sections, dropped)
-    for name, df in kept.items():
-        if name != "line":
-            publish(spark, "staged_945_" + name.replace("section ", "").replace("/", "_").lower(), df, data_dir)
-    lines = publish(spark, "staged_945_line", kept["line"], data_dir)
-    return lines.select(*shred.SHIPMENT_LINE_KEYS)
+    raw = raw_documents(spark, data_dir).filter(F.col("doc_type") == "945")
+    docs = materialize(shred.parseable(raw, "945"))
+    staged = {"header": shred.shipment_headers(docs), "line": shred.shipment_lines(docs),
+              "section": sections(raw.select("doc_id", "doc_type", "xml")).filter("staged").drop("staged")}
+    dropped = materialize(staged["header"].filter(F.col("ship_date").isNull()).select("doc_id"))
+    kept = {name: publish(spark, f"staged_945_{name}", df, data_dir) for name, df in shred.drop_documents(staged, dropped).items()}
+    return kept["line"].select(*shred.SHIPMENT_LINE_KEYS)

@@ -22,7 +22,7 @@ def shred_receipt_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shred_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per receipt line at either depth, direct lines numbered before packed ones."""
-    return shred.receipt_lines(parsed(spark, data_dir, "944")).drop("nested_lt_reference")
+    return shred.receipt_lines(parsed(spark, data_dir, "944"))
 
 
 def with_lot(lines: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def with_lot(lines: DataFrame) -> DataFrame:
 
 def resolve_receipt_lot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lot of each receipt line: its own LT reference, else a nested one, else the warehouse lot id."""
-    lines = with_lot(shred.receipt_lines(parsed(spark, data_dir, "944")))
+    lines = with_lot(shred.receipt_lines(parsed(spark, data_dir, "944", nested_lots=True)))
     return lines.select("doc_id", "line_number", "lot", F.col("lot_source").alias("source"))
 
 
@@ -112,7 +112,7 @@ def validate_receipt_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def validate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing shipment number or date per receipt, and missing item, quantity, unit or lot per line."""
-    docs = parsed(spark, data_dir, "944", reuse=True)
+    docs = parsed(spark, data_dir, "944", reuse=True, nested_lots=True)
     v = validate_receipt_lines(shred.receipt_headers(docs), shred.receipt_lines(docs))
     return v.select("doc_id", "line_number", "header_fails", "line_fails", "error_code")
 
@@ -122,7 +122,7 @@ def process_transfer_receipts(spark: SparkSession, data_dir: str, as_of: str = D
 
     One row per receipt line carrying its header's resolved organisations; a receipt without lines keeps one row.
     """
-    docs = parsed(spark, data_dir, "944", flags=("N", "R"), reuse=True)
+    docs = parsed(spark, data_dir, "944", flags=("N", "R"), reuse=True, nested_lots=True)
     headers = shred.receipt_headers(docs)
     lines = shred.receipt_lines(docs)
     hdr = receipt_orgs(headers, orgs(spark, data_dir), table(spark, data_dir, "delivery_details"))

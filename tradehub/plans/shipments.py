@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradehub.functions.columns import is_integer_text, normalize_uom, offset_text, to_qty
@@ -47,31 +47,37 @@ def headers_with_org(headers: DataFrame, orgs_df: DataFrame) -> DataFrame:
 
 def match_lines(lines: DataFrame, headers: DataFrame, items: DataFrame, orders: DataFrame, order_lines: DataFrame,
                 deliveries: DataFrame) -> DataFrame:
-    """Left chain: item -> open EDI order -> order line by item -> released, live delivery line.
+    """Item, open order, order line by item, and released, live delivery line of each shipped line.
 
-    A step is tried only when the one before it matched, so an unmatched line
-    keeps one row with nulls from its first missing step on.
+    The order is found by its number alone; the order line needs order and item, the delivery line the order line.  A step
+    that finds nothing leaves nulls and drops no row.  The override flag counts only on orders of the EDI context.
 
     Each right side is filtered and reduced before its join, so only real
     one-to-many matches multiply rows; ``match_no`` numbers them.
     """
     item = items.select("item_id", "org_id", "item_number").distinct()
-    open_orders = (orders.filter((F.col("status") == "OPEN") & (F.col("canceled_flag") == "N")
-                                 & F.col("cancel_request_date").isNull() & (F.col("flex_context") == "EDI"))
-                   .select("header_id", F.col("source_order_number").alias("_son"), "override_flag"))
-    ol = order_lines.select("line_id", F.col("header_id").alias("_lh"), F.col("item_id").alias("_li"), "line_number",
-                            "ordered_qty")
+    open_orders = (orders.filter((F.col("status") == "OPEN") & (F.col("canceled_flag") == "N") & F.col("cancel_request_date").isNull())
+                   .select("header_id", F.col("source_order_number").alias("_son"),
+                           F.when(F.col("flex_context") == "EDI", F.col("override_flag")).alias("override_flag")))
+    ol = order_lines.select("line_id", F.col("header_id").alias("_lh"), F.col("item_id").alias("_li"), "line_number", "ordered_qty")
     dl = (deliveries.filter(F.col("fulfill_status").isNotNull() & (F.col("fulfill_status") != "CANCELED")
                             & (F.col("released_status") == "R"))
           .select("delivery_detail_id", F.col("line_id").alias("_dl")))
+
+    def dealt(column: str) -> Column:
+        """0 where a row can match, else a number by which such rows are dealt over all tasks."""
+        return F.when(F.col(column).isNull(), F.xxhash64(*KEYS)).otherwise(0)
+
     x = lines.join(headers.select("doc_id", "org_id"), "doc_id", "left")
     x = x.join(item, (x["vendor_part"] == item["item_number"]) & (x["org_id"] == item["org_id"]), "left") \
         .drop(item["org_id"]).drop("item_number")
-    x = x.join(open_orders, (x["order_number"] == F.col("_son")) & x["item_id"].isNotNull(), "left").drop("_son")
-    x = x.join(ol, (F.col("_lh") == F.col("header_id")) & (F.col("_li") == F.col("item_id")), "left").drop("_lh", "_li")
-    x = x.join(dl, F.col("_dl") == F.col("line_id"), "left").drop("_dl")
-    w = Window.partitionBy(*KEYS).orderBy(F.col("header_id").asc_nulls_first(), F.col("line_id").asc_nulls_first(),
-                                          F.col("delivery_detail_id").asc_nulls_first())
+    x = x.join(open_orders, x["order_number"] == F.col("_son"), "left").drop("_son").withColumn("_deal", dealt("header_id"))
+    ol = ol.withColumn("_own", F.lit(0).cast("long"))
+    x = x.join(ol, (F.col("_lh") == F.col("header_id")) & (F.col("_li") == F.col("item_id")) & (F.col("_own") == F.col("_deal")), "left")
+    x = x.drop("_lh", "_li", "_own").withColumn("_deal", dealt("line_id"))
+    dl = dl.withColumn("_own", F.lit(0).cast("long"))
+    x = x.join(dl, (F.col("_dl") == F.col("line_id")) & (F.col("_own") == F.col("_deal")), "left").drop("_dl", "_own", "_deal")
+    w = Window.partitionBy(*KEYS).orderBy(*[F.asc_nulls_last(c) for c in ("header_id", "line_id", "delivery_detail_id", "item_id")])
     return x.withColumn("match_no", F.row_number().over(w).cast("int"))
 
 
@@ -123,7 +129,7 @@ def shipment_rules(headers_cols: bool = True):
     ]
     resolution = [
         rules.Rule("R_WAREHOUSE", F.col("org_id").isNull(), "Warehouse could not be resolved"),
-        rules.Rule("ORDER", F.col("header_id").isNull(), "No open EDI sales order for the depositor order number"),
+        rules.Rule("ORDER", F.col("header_id").isNull(), "No open sales order for the depositor order number"),
         rules.Rule("DELIVERY_LINE", F.col("delivery_detail_id").isNull(), "No released delivery line for the item"),
         rules.Rule("ITEM", F.col("item_id").isNull(), "Item not found in the warehouse"),
     ]

@@ -48,10 +48,10 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:06d}"
 
-    def write(self, df: DataFrame) -> int:
+    def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as the next version and return its number."""
         nxt = (self.current() or 0) + 1
-        df.write.mode("errorifexists").parquet(self.version_path(nxt))
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.version_path(nxt))
         return nxt
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -66,10 +66,14 @@ def namespace_for(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def publish(spark: SparkSession, name: str, df: DataFrame, data_dir: str) -> DataFrame:
-    """Write ``df`` as a new version of ``name`` and return the published version."""
+def publish(spark: SparkSession, name: str, df: DataFrame, data_dir: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a new version of ``name`` and return the published version.
+
+    ``partition_by`` gives each combination of these columns a folder of its own.
+    """
     t = VersionedTable(spark, name, namespace_for(data_dir))
-    return t.read(t.write(df))
+    version = t.write(df, partition_by)
+    return spark.read.schema(df.schema).parquet(t.version_path(version)) if partition_by else t.read(version)
 
 
 class BatchLog:
