@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tradehub.operators import rollup, shred
 from tradehub.plans import adjustments, orders, receipts, replication, shipments
 from tradehub.sources import csv_text
-from tradehub.sources.store import VersionedTable, namespace_for
 from tradehub.streaming import documents as document_stream
 
 
@@ -36,7 +35,7 @@ def test_loads_build_on_each_other(spark, small_dir, tmp_path):
         os.makedirs(tmp_path / folder)
         paths.append(str(tmp_path / folder / "sites.csv"))
         (tmp_path / folder / "sites.csv").write_text(site_lines(ids))
-    live = VersionedTable(spark, replication.live_name("customer_sites"), namespace_for(small_dir))
+    live = replication.live_replica(spark, small_dir, "customer_sites")
     loaded = lambda: {r[0] for r in live.read().filter("site_use_id > 900000").select("site_use_id").collect()}
     replication.load_extract_files(spark, small_dir, paths[:1], "customer_sites")
     replication.load_extract_files(spark, small_dir, paths[1:2], "customer_sites")

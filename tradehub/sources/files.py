@@ -1,10 +1,9 @@
 """Extract and document files read straight from storage.
 
-``read_csv_as`` is the scan for large CSV extracts: Spark's CSV reader splits
-each file across tasks, every field is read as text under a fixed schema
-(never inferred), and the text is then typed by the same rules as extracts
-held in a table column (``csv_text.typed``).  Plain and gzip files are read
-alike; gzip files are not splittable, so they get one task each.
+``read_csv_as`` is the scan for large CSV extracts: Spark splits each file
+across tasks, and every line is split and typed by the same rules as extracts
+held in a table column (``csv_text``).  Plain and gzip files are read alike;
+gzip files are not splittable, so they get one task each.
 
 ``read_documents`` lands whole XML files, one row per file.
 """
@@ -14,52 +13,54 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradehub.sources import csv_text
 from tradehub.specs import TableSpec
 
-# Reader options of the extract format: quoted upper-case header line, comma
-# separated, double quotes that double inside a quoted field.
-EXTRACT_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                   "multiLine": "false", "emptyValue": None}
 
+def expand(spark: SparkSession, path: str) -> list[str]:
+    """The files of a path, in order of their names: itself, or all files of a folder and its subfolders.
 
-def read_csv_as(spark: SparkSession, paths: Sequence[str], spec: TableSpec, options: dict | None = None) -> DataFrame:
-    """Typed lines of CSV files: ``file_name``, ``file_pos``, ``line_order``, the spec's columns, ``rejected``.
+    Names that start with a dot or an underscore are left out, as in any Spark scan.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(p).isDirectory():
+        return [path]
+    found = []
+    for status in fs.listStatus(p):
+        inner = status.getPath()
+        if inner.getName()[0] not in "._":
+            found += expand(spark, inner.toString()) if status.isDirectory() else [inner.toString()]
+    return sorted(found)
+
+
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of text files: ``file_pos`` (place in ``paths``, from 1), ``line_no`` (from 0) and ``line``.
 
-    ``file_pos`` is the file's place in ``paths`` (apply order) and
-    ``line_order`` grows with the line's place in its file, so "last file,
-    then last line, wins" can be decided per key.  One extra text column
-    catches lines with more fields than the table has columns.
+    A large file is read in several splits.  Each split numbers its own lines; the numbers of lines in the splits before
+    it are added, so only one row per split is sorted.
     """
-    opts = {**EXTRACT_OPTIONS, **(options or {})}
-    n = len(spec.columns)
-    schema = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(n + 1)])
-    reader = spark.read.schema(schema)
-    for k, v in opts.items():
-        if v is not None:
-            reader = reader.option(k, v)
-    raw = reader.csv(list(paths))
-    # Whole paths tell apart files with the same name in different folders.
-    order = F.create_map(*[x for i, p in enumerate(paths) for x in (F.lit(_qualified(spark, p)), F.lit(i + 1))])
-    fields = [F.when(F.col(f"_f{i}") != "", F.col(f"_f{i}")) for i in range(n + 1)]
-    # Fields a line holds: the position of its last non-empty one.  Missing and
-    # empty trailing fields both bind as null, so only a non-empty extra field
-    # marks a line as too long.
-    last = F.coalesce(F.array_max(F.array(*[F.when(f.isNotNull(), F.lit(i + 1)) for i, f in enumerate(fields)])),
-                      F.lit(0))
-    lines = raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("file_path"),
-        F.monotonically_increasing_id().alias("line_order"),
-        F.array(*fields[:n]).alias("fields"),
-        last.cast("int").alias("field_count"),
-    )
-    lines = lines.withColumn("file_pos", F.try_element_at(order, F.col("file_path")).cast("int"))
-    return csv_text.typed(lines, spec, keep=["file_name", "file_pos", "line_order"])
+    files = spark.createDataFrame([(_qualified(spark, p), i) for i, p in enumerate(paths, 1)], "path string, file_pos int")
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("path", "split").agg(F.min("id").alias("first"), F.count("*").alias("n")).select(
+        "path", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(splits, ["path", "split"]).join(files, "path").select("file_pos", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
+
+def read_csv_as(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
+    """Typed data lines of CSV files: ``file_pos``, ``line_no`` (1 after the header), the spec's columns and ``rejected``."""
+    line = F.regexp_replace("line", "\r$", "")
+    # As for extracts held as text, the fields come out of a generator, so filters on them don't split the line again.
+    rows = numbered_lines(spark, paths).filter(F.col("line_no") > 0).select(
+        "file_pos", "line_no", F.explode(F.array(F.struct(line.alias("line"), csv_text.split_fields(line).alias("fields")))).alias("l"))
+    rows = rows.filter(F.col("l.line") != "").select("file_pos", "line_no", "l.fields", F.array_size("l.fields").cast("int").alias("field_count"))
+    return csv_text.typed(rows, spec, keep=["file_pos", "line_no"])
 
 
 def base_name(path: str) -> str:
