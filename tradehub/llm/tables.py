@@ -6,6 +6,7 @@ Each call writes to a new folder, so runs never see each other's rows.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet and continue from the written rows."""
+    """Write ``df`` once as Parquet and continue from the written rows.
+
+    Spark deletes the shuffle files of an earlier step once the driver has collected its plan as garbage.  Left to itself
+    that may take until the job's end, so it is asked for here, and a job of many steps needs the disk of one.
+    """
     path = new_folder(df.sparkSession, name)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
