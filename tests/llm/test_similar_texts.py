@@ -134,6 +134,18 @@ def test_leaks_by_brute_force(spark):
     assert decontaminate.without_items(docs, table).count() == len(texts) - len({d for d, _ in wanted})
 
 
+def test_pipeline_stages_judge_rows_by_their_text(spark):
+    """Made-up rows that share ids, repeat, or have none: no text is lost, no copy and no leaked item stays."""
+    text = [" ".join(words(40, seed=i)) for i in range(6)]
+    rows = [(1, text[0]), (2, text[0]), (2, text[1]), (3, text[2]), (3, text[2]), (None, text[0]), (None, text[3]), (None, None), (4, ""), (None, text[4])]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string")
+    kept = sorted(((r.doc_id, r.text) for r in near_dup.one_of_each(docs).collect()), key=str)
+    assert kept == sorted([(1, text[0]), (2, text[1]), (3, text[2]), (None, text[3]), (None, None), (4, ""), (None, text[4])], key=str)
+    items = spark.createDataFrame([(None, text[3]), ("a", text[1]), ("a", text[4])], "item_id string, text string")
+    left = decontaminate.without_items(docs, items)
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([r for r in rows if r[1] not in (text[1], text[3], text[4])], key=str)
+
+
 def test_lines_stay_once(spark):
     long = "the quick brown fox jumps over the lazy dog while the band plays on and on until the early morning"
     texts = [f"{long}\nfirst only\n\nend", f"intro\n{long.upper()} \nend", f"{long.replace('lazy', 'hazy')}", None, "", "\n", "end\nend",

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import documents, words
 from tradehub.llm import chat, packing, urls
-from tradehub.llm.tokenizer import tokenizer_file
+from tradehub.llm.tokenizer import WordEncoder, tokenizer_file
 
 
 def url_parts(url):
@@ -114,6 +114,20 @@ def test_packing_of_odd_texts(spark):
     assert packing.pack(documents(spark, []), tokenizer_file(packing.TOKENIZER)).count() == 0
 
 
+def test_words_end_as_the_tokenizer_ends_them():
+    """Every letter of Unicode before closing marks, alone and inside a word."""
+    with open(tokenizer_file(packing.TOKENIZER), encoding="utf-8") as file:
+        words = WordEncoder(file.read())
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    letters = [c for c in letters if not "一" <= c <= "鿿" and not "가" <= c <= "힣" and c < "\U00017000"]      # large blocks of equal kind
+    parts = ["TARİHİ.", *[form.format(c) for c in letters for form in ("{}.", "a{},", "{}b?!")]]
+    for start in range(0, len(parts), 20_000):
+        some = parts[start:start + 20_000]
+        words.learn(some)
+        for part, encoded in zip(some, words.encoder.encode_batch(some, add_special_tokens=False), strict=True):
+            assert words.ids[part] == np.array(encoded.ids, dtype="<u4").tobytes(), part
+
+
 def test_packing_of_documents(spark, medium_dir):
     texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect())
     rows = packing.packed_documents(spark, medium_dir).collect()

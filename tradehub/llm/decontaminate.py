@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradehub.llm.tables import written
+from tradehub.llm.tables import row_key, written
 from tradehub.sources.tables import table
 
 SHINGLE_WORDS = 5
@@ -74,8 +74,11 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain none of the items."""
-    return docs.join(contained_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain none of the items, whether documents and items have ids or not."""
+    key = row_key("doc_id", "text")
+    found = contained_items(docs.select(key.alias("doc_id"), "text"), items.select(row_key("item_id", "text").alias("item_id"), "text"))
+    holders = found.select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(holders, key == holders["key"], "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

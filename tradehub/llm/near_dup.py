@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tradehub.llm.components import connected_components
 from tradehub.llm.shingles import mix, shingle_hashes
-from tradehub.llm.tables import written
+from tradehub.llm.tables import row_key, written
 from tradehub.sources.tables import table
 
 PERCENT = 75                 # least similarity: 100 * common >= PERCENT * union
@@ -262,9 +262,18 @@ def similarity_components(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every component: the one with the smallest doc_id."""
-    others = similarity_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of every component: the one with the smallest doc_id.
+
+    Rows are judged by their own text: those that share an id but not the text are different documents, and rows without an
+    id are compared like any other.  Of rows equal in id and text one stays.
+    """
+    key = row_key("doc_id", "text")
+    rows = docs.groupBy(key.alias("key")).agg(F.min("doc_id").alias("id"), F.count("*").alias("rows"))
+    groups = similarity_components(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key", "rows")).alias("first")
+    stay = written(rows.join(groups, "key").groupBy("component_id").agg(first).select("first.key", "first.rows"), "one-of-each")
+    single, repeated = (docs.join(some, key == some["key"], "left_semi") for some in (stay.where("rows = 1"), stay.where("rows > 1")))
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

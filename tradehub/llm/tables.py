@@ -9,7 +9,8 @@ from __future__ import annotations
 import gc
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradehub.session import storage_root
 
@@ -30,3 +31,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     df.sparkSession.sparkContext._jvm.System.gc()
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(*columns: str) -> Column:
+    """A 64-bit number that tells rows apart by id and text, where ids may be missing or stand on several texts."""
+    return F.xxhash64(*columns)

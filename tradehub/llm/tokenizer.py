@@ -34,7 +34,8 @@ class WordEncoder:
 
     For tokenizers that drop white space and mark the end of each word with ``</w>``: a text's ids are then those of its
     parts in turn.  A part made of letters and closing marks is encoded as these two, since the tokenizer splits them there
-    anyway, and new words of letters alone are encoded together in one run, cut where words end.
+    anyway, and new words of letters alone are encoded together in one run, cut where words end.  What counts are the letters
+    after normalising: some become a letter and a combining mark, and those may join what follows.
     """
 
     KEPT = 1_200_000      # parts to remember before starting anew
@@ -53,7 +54,7 @@ class WordEncoder:
         if len(self.ids) + len(unseen) > self.KEPT:
             self.ids, unseen = {}, set(parts)
         split = {part: (word.lower() if word.isascii() else word, part[len(word):])
-                 for part in unseen if (word := part.rstrip(self.MARKS)).isalpha()}
+                 for part in unseen if (word := part.rstrip(self.MARKS)).isalpha() and (word.isascii() or self._normal(word).isalpha())}
         words = list({word for word, _ in split.values()}.difference(self.ids))
         if words:
             ids = np.array(self.encoder.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -66,6 +67,9 @@ class WordEncoder:
         self._each({marks for _, marks in split.values()}.union(unseen.difference(split)).difference(self.ids))
         self.ids.update((part, self.ids[word] + self.ids[marks]) for part, (word, marks) in split.items())
 
+    def _normal(self, word: str) -> str:
+        return self.encoder.normalizer.normalize_str(word) if self.encoder.normalizer else word
+
     def _each(self, parts: Iterable[str]) -> None:
         parts = list(parts)
         for part, encoded in zip(parts, self.encoder.encode_batch_fast(parts, add_special_tokens=False), strict=True):
