@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -31,3 +31,28 @@ def to_json_lines(nested: DataFrame, doc_type: str, envelope: str) -> DataFrame:
     body = F.struct(*[F.col(c) for c in nested.columns])
     return nested.select(F.lit(doc_type).alias("doc_type"), "doc_id",
                          F.to_json(F.struct(body.alias(envelope)), JSON_OPTIONS).alias("json"))
+
+
+ESCAPES = {"\\": "\\\\", '"': '\\"', "\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def exact_object(members: dict[str, Column]) -> Column:
+    """A JSON object as text without blanks: members in the given order, each a string or null, none left out.
+
+    Only the characters in ESCAPES are escaped, so the text is the same whatever writes it.  A member's value may also be
+    JSON text already (see ``exact_array``); such names end in a colon.
+    """
+    def value(name: str, column: Column) -> Column:
+        if not name.endswith(":"):
+            column = column.cast("string")
+            for plain, escaped in ESCAPES.items():
+                column = F.replace(column, F.lit(plain), F.lit(escaped))
+            column = F.concat(F.lit('"'), column, F.lit('"'))
+        return F.concat(F.lit(f'"{name.removesuffix(":")}":'), F.coalesce(column, F.lit("null")))
+
+    return F.concat(F.lit("{"), F.concat_ws(",", *[value(name, column) for name, column in members.items()]), F.lit("}"))
+
+
+def exact_array(objects: Column) -> Column:
+    """A JSON array of objects given as text."""
+    return F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]"))

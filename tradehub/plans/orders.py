@@ -342,6 +342,14 @@ def resolve_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_items(lines, lookup).select("doc_id", "line_number", "item_number", "tier")
 
 
+def without_older(docs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Purchase orders of which no newer version has landed."""
+    newest = versions.groupBy("doc_key").agg(F.max(F.struct("created_at", "doc_id")).alias("w")).select(
+        "doc_key", F.col("w.doc_id").alias("newest"))
+    older = versions.join(newest, "doc_key").filter(F.col("doc_id") != F.col("newest")).select("doc_id")
+    return docs.join(older, "doc_id", "left_anti")
+
+
 def process_orders(docs: DataFrame, accounts: DataFrame, sites: DataFrame, lookups: DataFrame, items: DataFrame,
                    xrefs: DataFrame, as_of: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pending purchase orders -> resolved, validated (header rows, line rows).
@@ -353,10 +361,7 @@ def process_orders(docs: DataFrame, accounts: DataFrame, sites: DataFrame, looku
     oh = F.col("doc.Header.OrderHeader")
     keyed = docs.withColumn("partner", oh["TradingPartnerId"]).withColumn("po_number", oh["PurchaseOrderNumber"])
     pending = keyed.filter(F.col("flag").isin(*PENDING))
-    newest = versions.groupBy("doc_key").agg(F.max(F.struct("created_at", "doc_id")).alias("w")).select(
-        "doc_key", F.col("w.doc_id").alias("newest"))
-    older = versions.join(newest, "doc_key").filter(F.col("doc_id") != F.col("newest")).select("doc_id")
-    winners = pending.join(older, "doc_id", "left_anti")
+    winners = without_older(pending, versions)
 
     headers = shred.order_headers(winners)
     extra = winners.select(
