@@ -41,12 +41,12 @@ def text_terms(text: str) -> list[bytes]:
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, docs): occurrences and documents, added up within tasks only."""
-    def rows_of(held: dict) -> pa.RecordBatch:
-        rows = [(lang, source, term, n, found[term]) for (lang, source), (counts, found) in held.items() for term, n in counts.items()]
-        lang, source, term, n, found = zip(*rows, strict=True) if rows else [()] * 5
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()).cast(pa.string()),
-             pa.array(n, pa.int64()), pa.array(found, pa.int64())], ["lang", "source", "term", "n", "docs"])
+    def rows_of(held: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (counts, found) in held.items():
+            names = (pa.array([name], pa.string()).take(pa.array(np.zeros(len(counts), np.int64))) for name in (lang, source))
+            columns = [*names, pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64()),
+                       pa.array([found[term] for term in counts], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(lambda: (Counter(), Counter()))
@@ -57,9 +57,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 counts.update(terms)
                 found.update(set(terms))
             if sum(len(counts) for counts, _ in held.values()) > HELD_TERMS:
-                yield rows_of(held)
+                yield from rows_of(held)
                 held.clear()
-        yield rows_of(held)
+        yield from rows_of(held)
 
     return docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
 
