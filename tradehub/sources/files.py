@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradehub.sources import csv_text
+from tradehub.sources.tables import small_table
 from tradehub.specs import TableSpec
 
 
@@ -43,7 +44,7 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     A large file is read in several splits.  Each split numbers its own lines; the numbers of lines in the splits before
     it are added, so only one row per split is sorted.
     """
-    files = spark.createDataFrame([(_qualified(spark, p), i) for i, p in enumerate(paths, 1)], "path string, file_pos int")
+    files = small_table(spark, [(_qualified(spark, p), i) for i, p in enumerate(paths, 1)], "path string, file_pos int")
     lines = spark.read.text(list(paths), lineSep="\n").select(
         F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("path"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradehub.sources.store import VersionedTable
+from tradehub.sources.tables import small_table
 from tradehub.specs import TableSpec
 
 BUCKETS = 64
@@ -53,7 +54,7 @@ class KeyedTable:
 
     def _commit(self, places: dict[int, str], load: str, files: Sequence[str]) -> None:
         rows = [(bucket, at, None) for bucket, at in places.items()] + [(None, load, file) for file in files or [None]]
-        self.commits.write(self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1))
+        self.commits.write(small_table(self.spark, rows, COMMIT_SCHEMA).coalesce(1))
 
     def _write(self, rows: DataFrame, load: str) -> None:
         """Write whole buckets, each into one file for a table of ordinary size."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +13,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows made by the driver, such as names of files.
+
+    They go to the JVM as an Arrow table; a plain list would start a Python worker in every executor core that reads them.
+    """
+    fields = to_arrow_schema(T._parse_datatype_string(schema))
+    columns = zip(*rows, strict=True) if rows else [()] * len(fields)
+    return spark.createDataFrame(pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], schema=fields))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread CPU-heavy rows (whole documents or files) over every core.
 
