@@ -37,6 +37,7 @@ BASE_RULES = (
     Rule("hex", 1, r"[0-9a-f]{24,}"),
 )
 RULES = (*BASE_RULES, Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"))
+BLOCK = 256     # pieces of a text added up at a time
 LEDGER_SCHEMA = ("blob string, rules array<string>, "
                  "spans array<struct<start: int, rank: int, end: int, kind: string, rule: string>>")
 
@@ -44,25 +45,37 @@ LEDGER_SCHEMA = ("blob string, rules array<string>, "
 def find_spans(text: Column, rule: Rule, rank: int) -> Column:
     """Spans of one rule's matches in code points, end exclusive, in text order.
 
-    The pieces between matches and the matches themselves add up to each match's place.
+    The pieces between matches and the matches themselves add up to each match's place.  They are added up in blocks, whose
+    spans are then moved to where the block begins, so that the time grows with the number of matches and not with its square.
     """
-    pattern = F.lit(rule.pattern)
     empty = F.expr("cast(array() as array<struct<start: int, rank: int, end: int, kind: string, rule: string>>)")
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"),
-                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
+                          F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("hit"),
+                          F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"))
 
-    def step(done: Column, piece: Column) -> Column:
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+                        F.lit(rule.kind).alias("kind"), F.lit(rule.key).alias("rule"))
+
+    def add_piece(done: Column, piece: Column) -> Column:
         start = done["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(rule.kind).alias("kind"), F.lit(rule.key).alias("rule"))
         keep = F.coalesce(F.length(piece["value"]) >= max(rule.least, 1), F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.concat(done["spans"], F.array(span)))
+        return F.struct(end.alias("at"), F.when(keep, F.concat(done["spans"], F.array(span(start, end))))
                         .otherwise(done["spans"]).alias("spans"))
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(empty)
+    def add_block(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: span(s["start"] + done["at"], s["end"] + done["at"]))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(moved)).alias("blocks"))
+
+    def all_spans(pieces: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK)), lambda first: F.aggregate(
+            F.slice(pieces, first, BLOCK), F.struct(F.lit(0).alias("at"), empty.alias("spans")), add_piece))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array_repeat(empty, 0).alias("blocks")), add_block,
+                           lambda done: F.flatten(done["blocks"]))
+
+    # The array of one gives the pieces a name, so that they aren't cut anew for every block.
+    return F.when(text.rlike(rule.pattern), F.transform(F.array(pieces), all_spans)[0]).otherwise(empty)
 
 
 def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
