@@ -149,6 +149,39 @@ def test_inventory_ledger(spark, data_dir):
     assert apart.count() == unbooked and apart.filter("reason is null").count() == 0
 
 
+def test_lot_trace(spark, data_dir):
+    rows = raw_rows(spark, data_dir)
+    landed, traced, without_lot = landing(rows), {}, 0
+    buyers = defaultdict(set)
+    for order in rows_of(spark, data_dir, "sales_orders"):
+        buyers[order["source_order_number"]] |= {order["partner_code"]} - {None}
+
+    def trace(column, lot, item, unit, quantity, order=None):
+        if lot is None or item is None:
+            return
+        sums, orders_of = traced.setdefault((lot, item, bf.norm_uom(unit)), ([Decimal(0)] * 3, set()))
+        sums[column] += bf.qty(quantity) or 0
+        orders_of |= {order} - {None}
+
+    stay, lots = newest(bf.receipt_headers(rows), landed, lambda h: h[1]), bf.resolve_receipt_lot(rows)
+    for (doc, n), v in bf.receipt_lines(rows).items():
+        if doc in stay:
+            trace(0, lots[doc, n][0], v[1], v[3], v[2])
+    stay = newest(bf.shipment_headers(rows), landed, lambda h: h[1])
+    for (doc, *_), v in bf.shipment_lines(rows).items():
+        if doc in stay:
+            without_lot += v[11] is None
+            trace(1, v[11], v[4], v[7], v[6], v[0])
+    stay = newest({d: bf.text(root, "Header/HeaderOrder/DocumentId") for d, root, _ in bf.parsed_docs(rows, "947")}, landed, lambda h: h)
+    for (doc, _), v in bf.adjustments(rows).items():
+        for lot in set(v[8]) if doc in stay else ():
+            trace(2, lot, v[4], v[7], v[6])
+    expected = {key: (*sums, sorted(found), sorted(set().union(*(buyers[o] for o in found)))) for key, (sums, found) in traced.items()}
+    assert expected and keyed(inventory.lot_trace(spark, data_dir), ["lot", "item", "uom"]) == expected
+    assert VersionedTable(spark, "shipped_without_lot", namespace_for(data_dir)).read().count() == without_lot
+
+
+
 def test_order_fill_status(spark, data_dir):
     rows = raw_rows(spark, data_dir)
     live = {o["header_id"]: o["source_order_number"] for o in rows_of(spark, data_dir, "sales_orders") if o["canceled_flag"] != "Y"}
