@@ -13,6 +13,10 @@ value" is computed in buckets of ``seq``: a lag inside each (parent, bucket)
 plus the last value of the previous bucket, so a parent with millions of
 children never lands in one task.
 
+Runs with a single child form chains.  A change passes through them as it is, except that a run which has the first arriving
+status already swallows that one event.  So a whole chain is settled in one step, however long it is, and only
+branching runs count for the height.
+
 Runs on a cycle have no height.  They are found first and cut out of the forest;
 a change that reaches a cycle goes round it once, until it meets a run that has
 the new status already or none.
@@ -21,6 +25,7 @@ the new status already or none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -110,31 +115,96 @@ def changes(events: DataFrame, initial: DataFrame, bucket_size: int) -> DataFram
     return e.filter(F.col("value").isNotNull() & prev.isNotNull() & (F.col("value") != prev)).select("node", "seq", "value")
 
 
+def chains(tree: DataFrame, updated: DataFrame) -> DataFrame:
+    """(run_id, base, steps) of the runs with a single child: the first run below that is none of these, and how far down it is.
+
+    Every such run jumps to its descendant 1, 2, 4, ... levels down.  Runs that are updated themselves (``run_id``) are no links.
+    """
+    below = tree.filter("parent_id is not null").select(F.col("run_id").alias("child"), F.col("parent_id").alias("run_id"))
+    links = _checkpoint(below.groupBy("run_id").agg(F.min("child").alias("base"), F.count("*").alias("n")).filter("n = 1")
+                        .join(tree, "run_id", "left_semi").join(updated, "run_id", "left_anti")
+                        .select("run_id", "base", F.lit(1).alias("steps"), F.lit(True).alias("moved")))
+    while not links.filter("moved").isEmpty():
+        onward = links.select(F.col("run_id").alias("base"), F.col("base").alias("next"), F.col("steps").alias("more"))
+        links = _checkpoint(links.join(onward, "base", "left").select(
+            "run_id", F.coalesce("next", "base").alias("base"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.col("next").isNotNull().alias("moved")))
+    return links.drop("moved")
+
+
+def stairs(links: DataFrame, tree: DataFrame) -> DataFrame:
+    """(base, top, stairs) of every chain: its last run, and the steps at which the runs' own status changes on the way up."""
+    order = Window.partitionBy("base").orderBy("steps")
+    x = links.join(tree.select("run_id", "status"), "run_id").withColumn("before", F.lag(F.struct("status")).over(order))
+    turns = F.col("before").isNull() | ~F.col("before.status").eqNullSafe(F.col("status"))
+    return x.groupBy("base").agg(F.max_by("run_id", "steps").alias("top"),
+                                 F.array_sort(F.collect_list(F.when(turns, F.struct("steps", "status")))).alias("stairs"))
+
+
+def climb(events: DataFrame, chain: DataFrame, longest: int) -> DataFrame:
+    """(node, top, last, stop, after) of the chains above the nodes that have ``events``.
+
+    The chain's runs below step ``stop`` (all, if null) end with the status ``last``.  If all do, the events later than ``after``
+    (all, if null) leave the chain at its top.  Only as many events as a chain has stairs can be swallowed.
+    """
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("seq"))
+    mine = events.join(chain.select(F.col("base").alias("node")), "node", "left_semi")
+    first = (mine.withColumn("rank", rank).filter(F.col("rank") <= longest)
+             .groupBy("node").agg(F.array_sort(F.collect_list(F.struct("seq", "value"))).alias("first")))
+    total = mine.groupBy("node").agg(F.count("*").alias("total"), F.max_by("value", "seq").alias("last"))
+
+    def step(done, stair):
+        arriving = F.get(F.col("first"), done["swallowed"])["value"]
+        swallowed = done["swallowed"] + F.when(stair["status"] == arriving, 1).otherwise(0)
+        ends = stair["status"].isNull() | (swallowed >= F.col("total"))
+        return F.when(done["stop"].isNotNull(), done).otherwise(
+            F.struct(swallowed.cast("int").alias("swallowed"), F.when(ends, stair["steps"]).alias("stop")))
+
+    x = first.join(total, "node").join(chain.withColumnRenamed("base", "node"), "node")
+    x = x.withColumn("end", F.aggregate("stairs", F.struct(F.lit(0).alias("swallowed"), F.lit(None).cast("int").alias("stop")), step))
+    return x.select("node", "top", "last", "end.stop", F.when(F.col("end.swallowed") > 0, F.get("first", F.col("end.swallowed") - 1)["seq"]).alias("after"))
+
+
 def propagate_status(runs: DataFrame, updates: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     """Final status of every run after applying ``updates`` (run_id, seq, status) to leaves."""
     runs = runs.select("run_id", "parent_id", "status")
     members = runs.join(cycles(runs), "run_id")
     tree = runs.join(members, "run_id", "left_anti")
-    meta = tree.join(heights(tree), "run_id")
+    links = chains(tree, updates.select("run_id").distinct())
+    chain = _checkpoint(stairs(links, tree))
+    longest = chain.agg(F.max(F.size("stairs"))).first()[0] or 0
+    # A chain's parent is the parent of the run below it.
+    over = chain.join(tree.select(F.col("run_id").alias("top"), F.col("parent_id").alias("over")), "top").select(F.col("base").alias("run_id"), "over", F.lit(True).alias("chained"))
+    joints = (tree.join(links, "run_id", "left_anti").join(over, "run_id", "left")
+              .select("run_id", F.when(F.col("chained"), F.col("over")).otherwise(F.col("parent_id")).alias("parent_id"), "status"))
+    meta = _checkpoint(joints.join(heights(joints), "run_id"))
     start = meta.select(F.col("run_id").alias("node"), F.col("status").alias("start"))
-    leaf_updates = updates.select(F.col("run_id").alias("node"), "seq", F.col("status").alias("value"))
-    leaf_final = (leaf_updates.groupBy("node").agg(F.max_by("value", "seq").alias("final")))
-    emitted = _checkpoint(changes(leaf_updates, start, bucket_size))
-    finals = [leaf_final]
     parent_of = runs.select(F.col("run_id").alias("child"), F.col("parent_id").alias("node"))
-    max_h = meta.agg(F.max("height")).first()[0] or 0
-    for level in range(1, max_h + 1):
-        nodes = meta.filter((F.col("height") == level) & F.col("status").isNotNull()).select(F.col("run_id").alias("node"))
-        incoming = (emitted.withColumnRenamed("node", "child").join(parent_of, "child")
-                    .join(nodes, "node", "left_semi").select("node", "seq", "value"))
+    level_of = meta.filter("status is not null").select(F.col("run_id").alias("node"), "height")
+    leaf_updates = updates.select(F.col("run_id").alias("node"), "seq", F.col("status").alias("value"))
+    finals = [leaf_updates.groupBy("node").agg(F.max_by("value", "seq").alias("final"))]
+    arrived = []        # what reached the parents from each level, written once, with the parent's height
+
+    def settle(events: DataFrame) -> None:
+        if longest:
+            events = _checkpoint(events)
+            ends = _checkpoint(climb(events, chain, longest))
+            finals.append(links.join(ends, links["base"] == ends["node"]).filter("stop is null or steps < stop")
+                          .select(F.col("run_id").alias("node"), F.col("last").alias("final")))
+            climbed = events.join(ends, "node").filter("stop is null and (after is null or seq > after)")
+            events = (events.join(chain.select(F.col("base").alias("node")), "node", "left_anti")
+                      .unionByName(climbed.select(F.col("top").alias("node"), "seq", "value")))
+        arrived.append(_checkpoint(events.withColumnRenamed("node", "child").join(parent_of, "child").filter("node is not null")
+                                   .join(level_of, "node", "left").select("node", "seq", "value", "height")))
+
+    settle(changes(leaf_updates, start, bucket_size))
+    for level in range(1, (meta.agg(F.max("height")).first()[0] or 0) + 1):
+        incoming = reduce(DataFrame.unionByName, arrived).filter(F.col("height") == level).drop("height")
         out = _checkpoint(changes(incoming, start, bucket_size))
         finals.append(out.groupBy("node").agg(F.max_by("value", "seq").alias("final")))
-        emitted = _checkpoint(emitted.unionByName(out))
+        settle(out)
     if not members.isEmpty():
-        finals.append(settle_cycles(members, emitted.withColumnRenamed("node", "child").join(parent_of, "child").drop("child")))
-    final = finals[0]
-    for f in finals[1:]:
-        final = final.unionByName(f)
-    final = final.groupBy("node").agg(F.first("final").alias("final"))
+        finals.append(settle_cycles(members, reduce(DataFrame.unionByName, arrived).drop("height")))
+    final = reduce(DataFrame.unionByName, finals).groupBy("node").agg(F.first("final").alias("final"))
     return (runs.join(final, runs["run_id"] == final["node"], "left")
             .select("run_id", F.when(F.col("node").isNotNull(), F.col("final")).otherwise(F.col("status")).alias("status")))
