@@ -29,17 +29,17 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        """Published versions, oldest first."""
+    def _begun(self) -> dict[int, bool]:
+        """Every version that a write began, and whether it was published."""
         jvm, p, fs = self._fs()
         if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith(_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+            return {}
+        folders = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith(_PREFIX)]
+        return {int(f.getName()[len(_PREFIX):]): fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")) for f in folders}
+
+    def versions(self) -> list[int]:
+        """Published versions, oldest first."""
+        return sorted(version for version, published in self._begun().items() if published)
 
     def current(self) -> int | None:
         v = self.versions()
@@ -49,8 +49,8 @@ class VersionedTable:
         return f"{self.path}/{_PREFIX}{version:06d}"
 
     def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
-        """Write ``df`` as the next version and return its number."""
-        nxt = (self.current() or 0) + 1
+        """Write ``df`` as the next version and return its number; a write that broke off keeps its own."""
+        nxt = max(self._begun(), default=0) + 1
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.version_path(nxt))
         return nxt
 
@@ -115,8 +115,9 @@ class BatchLog:
         import uuid
         df.write.parquet(f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-    def read(self, schema) -> DataFrame:
-        paths = [p for _, p in sorted(self.attempts().items())]
+    def read(self, schema, batches: set[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of those named."""
+        paths = [p for batch, p in sorted(self.attempts().items()) if batches is None or batch in batches]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

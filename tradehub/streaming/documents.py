@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradehub.operators import shred
 from tradehub.session import apply_conf
 from tradehub.sources.store import BatchLog, namespace_for
+from tradehub.streaming.source import arriving_files
 
 STAGED_SCHEMA = ("doc_id bigint, doc_type string, file_name string, created_at timestamp_ntz, parsed boolean, "
                  "state string, error_message string")
@@ -43,7 +44,6 @@ def run(spark: SparkSession, source_dir: str, file_glob: str = "edi_documents.pa
     ns = namespace or namespace_for(source_dir + "#" + file_glob)
     staging = BatchLog(spark, "document_staging", ns)
     quarantine = BatchLog(spark, "document_quarantine", ns)
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{file_glob}").schema
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Both writes read the same judged batch: keep it for the batch's lifetime only.
@@ -55,13 +55,7 @@ def run(spark: SparkSession, source_dir: str, file_glob: str = "edi_documents.pa
         finally:
             batch.unpersist()
 
-    # A table stored as a folder of part files is the stream's folder; single files are picked from theirs by name.
-    whole = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{file_glob}")
-    fs = whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    is_folder = fs.exists(whole) and fs.getFileStatus(whole).isDirectory()
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    arriving = (reader.parquet(whole.toString()) if is_folder
-                else reader.option("pathGlobFilter", file_glob).parquet(source_dir))
+    arriving = arriving_files(spark, source_dir, file_glob, max_files_per_trigger)
     q = (arriving
          .writeStream.foreachBatch(on_batch).option("checkpointLocation", staging.checkpoint_location())
          .trigger(availableNow=True).start())
