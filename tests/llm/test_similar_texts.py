@@ -180,6 +180,17 @@ def test_lines_with_one_other_character(spark, letters):
     assert min(gone) >= 410 and len(gone) >= 0.98 * 410
 
 
+def test_unrelated_lines_seldom_meet(spark):
+    """Lines of the same few syllables share many short shingles, but are compared with few others."""
+    rng = random.Random(6)
+    syllables = "the er on an re he in ed nd ha at en es of or nt ea ti to it st io le is ou ar as de rt ve".split()
+
+    def line():
+        return " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(60))
+    signed = line_dedup.document_lines(documents(spark, [line() for _ in range(4000)]), signed=True)
+    assert line_dedup.band_meetings(signed, range(line_dedup.BANDS)).count() < 4000
+
+
 def test_similar_lines_among_many_of_one_template(spark):
     rng = random.Random(12)
     template = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=320))
