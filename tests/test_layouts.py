@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import defaultdict
 
 import brute_force as bf
+import pyarrow as pa
 import pytest
 
-from tradehub.operators.sections import sections, with_nested_lots
+from tradehub.operators.sections import DOCUMENTS_AT_ONCE, in_parts, sections, with_nested_lots
 from tradehub.plans import layouts
 from tradehub.sources.store import VersionedTable, namespace_for
 
@@ -78,3 +79,13 @@ def test_any_layout(spark):
     assert found[2, "", ""] == (True, [("OrderLevel", 2, None)])
     assert [r.nested_lots for r in with_nested_lots(raw.filter("doc_type = '944'")).collect()] == [[None, "L & 1"]]
     assert sections(raw.limit(0)).count() == 0
+
+
+def test_sections_of_many_documents(spark):
+    """Documents are walked a few at a time, however many come together, and none is lost between the parts."""
+    parts = list(in_parts([pa.RecordBatch.from_pydict({"doc_id": list(range(n))}) for n in (0, 1000, 5)]))
+    assert max(len(part) for part in parts) == DOCUMENTS_AT_ONCE
+    assert [i for part in parts for i in part.column(0).to_pylist()] == [*range(1000), *range(5)]
+    docs = spark.range(1000).selectExpr("id as doc_id", "'850' as doc_type", "concat('<Order><Header><A>', id, '</A></Header></Order>') as xml").coalesce(1)
+    found = sections(docs).filter("section = 'Header'").selectExpr("doc_id", "fields[0].value as a").collect()
+    assert sorted((r.doc_id, int(r.a)) for r in found) == [(i, i) for i in range(1000)]
