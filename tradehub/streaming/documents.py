@@ -46,8 +46,9 @@ def run(spark: SparkSession, source_dir: str, file_glob: str = "edi_documents.pa
     quarantine = BatchLog(spark, "document_quarantine", ns)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Both writes read the same judged batch: keep it for the batch's lifetime only.
-        batch = batch.persist()
+        # Both writes read the same batch: keep it for the batch's lifetime only, in parts that do not depend on how the
+        # arriving files are cut.
+        batch = batch.repartition("doc_id", "file_name").persist()
         try:
             staged, quarantined = stage(batch)
             quarantine.write(quarantined, batch_id)
