@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 import random
 import re
 
@@ -11,6 +12,7 @@ import pytest
 from tests.llm.rows import documents, words
 from tradehub.llm import decontaminate, line_dedup, near_dup, quality
 from tradehub.llm.components import connected_components
+from tradehub.session import storage_root
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -222,3 +224,31 @@ def test_quality_of_odd_rows(spark):
     assert len(rows) == 5 and all(0 < r.p_good < r.expected_grade < 2 for r in rows)
     labels = spark.createDataFrame([(0, 1, 0), (2, None, None), (None, 1, 1), (4, 0, 1), (4, 0, 1)], "doc_id long, quality int, toxic int")
     assert quality.fitted_grades(docs, labels).count() == 5
+
+
+def folders_left(spark, job):
+    """Kinds of intermediate tables that a job leaves behind."""
+    root = pathlib.Path(storage_root(spark).removeprefix("file:")) / "llm"
+    before = set(root.glob("*"))
+    job()
+    return {folder.name.rsplit("-", 1)[0] for folder in set(root.glob("*")) - before}
+
+
+def test_line_dedup_deletes_its_tables_of_candidates(spark):
+    lines = [" ".join(words(12, seed)) for seed in range(40)]
+    docs = documents(spark, ["\n".join(lines), "\n".join(line + "x" for line in lines)])
+    left = folders_left(spark, lambda: line_dedup.deduplicate_lines(docs).collect())
+    assert "line-links" in left and not left & {"band-meetings", "line-texts", "line-meetings"}
+
+
+def test_small_groups_compared_together(spark):
+    rng = random.Random(5)
+    kinds = [[rng.randrange(300) for _ in range(60)] for _ in range(80)]
+    group = np.sort(np.array([rng.randrange(40) for _ in range(400)]))
+    group = np.unique(group, return_inverse=True)[1]
+    sets = [np.unique([x if rng.random() < 0.93 else rng.randrange(300) for x in kinds[2 * g + rng.randrange(2)]]) for g in group.tolist()]
+    at = [np.flatnonzero(group == g).tolist() for g in range(group[-1] + 1)]
+    pairs = [(a, b) for rows in at for a in rows for b in rows
+             if a < b and 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))]
+    found = near_dup.links_of(group, sets, 75, near_dup.joined_sets)
+    assert roots(len(sets), found) == roots(len(sets), pairs) and pairs
