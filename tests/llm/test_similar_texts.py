@@ -252,3 +252,9 @@ def test_small_groups_compared_together(spark):
              if a < b and 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))]
     found = near_dup.links_of(group, sets, 75, near_dup.joined_sets)
     assert roots(len(sets), found) == roots(len(sets), pairs) and pairs
+
+
+def test_near_duplicates_delete_their_tables_of_shingles(spark):
+    texts = [" ".join(words(80, seed)) for seed in range(10)]
+    left = folders_left(spark, lambda: near_dup.similarity_components(documents(spark, texts + [t + " end" for t in texts])).collect())
+    assert "set-sizes" in left and not left & {"sketches", "samples", "candidate-sets", "sets", "signatures"}
