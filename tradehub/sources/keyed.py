@@ -7,6 +7,9 @@ earlier versions stay where they are and are shared between versions.
 
 Every row tells which load, file and line set it last, and what that changed.  So the rows that a load wrote are also its
 change feed.
+
+Loads that wait together are done in one pass (``upsert_in_turn``).  Their buckets keep each row with the turns from which and
+until which it holds, so every load is still a version of its own, and many loads cost no more than their rows.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +27,7 @@ from tradehub.specs import TableSpec
 
 BUCKETS = 64
 SET_BY = "struct<load: string, file: string, line_no: bigint, action: string, changed: array<string>>"
-COMMIT_SCHEMA = "bucket int, load string, file string"
+COMMIT_SCHEMA = "bucket int, load string, file string, turn int"
 
 
 class KeyedTable:
@@ -35,6 +38,7 @@ class KeyedTable:
         self.commits = VersionedTable(spark, f"keyed_{spec.name}/commits", namespace)
         self.data = f"{self.commits.path.removesuffix('/commits')}/data"
         self.schema = T.StructType([*spec.schema.fields, T.StructField("set_by", T._parse_datatype_string(SET_BY)),
+                                    T.StructField("since", T.IntegerType()), T.StructField("until", T.IntegerType()),
                                     T.StructField("load", T.StringType()), T.StructField("bucket", T.IntegerType())])
 
     def _bucket(self):
@@ -46,14 +50,14 @@ class KeyedTable:
             return {}
         return {r.bucket: r.load for r in self.commits.read().filter("bucket is not null").collect()}
 
-    def _rows(self, places: Sequence[tuple[int, str]]) -> DataFrame:
-        if not places:
-            return self.spark.createDataFrame([], self.schema)
+    def _rows(self, places: Sequence[tuple[int, str]], holds: Column | None = None) -> DataFrame:
+        """The rows of these buckets that still hold, or for which ``holds`` is true."""
         paths = [f"{self.data}/load={load}/bucket={bucket}" for bucket, load in places]
-        return self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        return rows.filter(F.col("until").isNull() if holds is None else holds).drop("since", "until")
 
     def _commit(self, places: dict[int, str], load: str, files: Sequence[str]) -> None:
-        rows = [(bucket, at, None) for bucket, at in places.items()] + [(None, load, file) for file in files or [None]]
+        rows = [(bucket, at, None, None) for bucket, at in places.items()] + [(None, load, file, turn) for turn, file in enumerate(files or [None], 1)]
         self.commits.write(small_table(self.spark, rows, COMMIT_SCHEMA).coalesce(1))
 
     def _write(self, rows: DataFrame, load: str) -> None:
@@ -100,15 +104,44 @@ class KeyedTable:
             old = self._rows([(b, places[b]) for b in touched if b in places])
             old = old.select(*keys, F.col("bucket").alias("old_bucket"), F.struct(*names).alias("old"), F.col("set_by").alias("old_set_by"))
             both = old.join(new, keys, "full")
-            changed = F.filter(F.array(*[F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in names]), lambda c: c.isNotNull())
-            action = F.when(F.col("old").isNull(), "INSERT").when(F.size(changed) > 0, "UPDATE").otherwise("SAME")
-            set_by = F.struct(F.lit(load).alias("load"), F.col("at.file").alias("file"), F.col("at.line_no").alias("line_no"), action.alias("action"),
-                              F.when(action == "UPDATE", changed).otherwise(F.array().cast("array<string>")).alias("changed"))
             row = F.coalesce("new", "old")
+            set_by = self._set_by(load, F.col("old"), F.col("new"), F.col("at"))
             self._write(both.select(*[row[c].alias(c) for c in names], F.when(F.col("new").isNotNull(), set_by).otherwise(F.col("old_set_by")).alias("set_by"),
                                     F.coalesce("bucket", "old_bucket").alias("bucket")), load)
         self._commit(places | dict.fromkeys(touched, load), load, files)
 
+    def _set_by(self, load: str, old: Column, new: Column, at: Column) -> Column:
+        changed = F.filter(F.array(*[F.when(~old[c].eqNullSafe(new[c]), F.lit(c)) for c in self.spec.column_names]), lambda c: c.isNotNull())
+        action = F.when(old.isNull(), "INSERT").when(F.size(changed) > 0, "UPDATE").otherwise("SAME")
+        return F.struct(F.lit(load).alias("load"), at["file"].alias("file"), at["line_no"].alias("line_no"), action.alias("action"),
+                        F.when(action == "UPDATE", changed).otherwise(F.array().cast("array<string>")).alias("changed"))
+
+    def upsert_in_turn(self, source: DataFrame, files: Sequence[str]) -> None:
+        """One load per file, in the order of ``files``, each on top of the version that the one before it left.
+
+        ``source`` is as for ``upsert``, but with one row per key and file.  All loads are written in one pass.
+        """
+        names, keys, load = self.spec.column_names, list(self.spec.keys), uuid.uuid4().hex
+        turn = F.array_position(F.array(*map(F.lit, files)), F.col("file")).cast("int").alias("turn")
+        new = source.select(*keys, self._bucket().alias("bucket"), F.struct(turn, F.struct(*names).alias("row"), F.struct("file", "line_no").alias("at")).alias("state"))
+        new = new.groupBy(*keys, "bucket").agg(F.array_sort(F.collect_list("state")).alias("new")).checkpoint()
+        places = self._places()
+        touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())        # at most ``buckets`` numbers
+        if touched:
+            states = T.ArrayType(T.StructType([T.StructField("turn", T.IntegerType()), T.StructField("row", self.spec.schema),
+                                               T.StructField("at", T._parse_datatype_string("file string, line_no long"))]))
+            first = F.struct(F.lit(0).alias("turn"), F.struct(*names).alias("row"), F.lit(None).alias("at"))
+            old = self._rows([(b, places[b]) for b in touched if b in places]).select(
+                *keys, F.col("bucket").alias("old_bucket"), F.array(first).cast(states).alias("old"), F.col("set_by").alias("old_set_by"))
+            none = F.array().cast(states)
+            both = old.join(new, keys, "full").select(F.coalesce("bucket", "old_bucket").alias("bucket"), "old_set_by",
+                                                      F.concat(F.coalesce("old", none), F.coalesce(F.col("new").cast(states), none)).alias("states"))
+            both = both.select("*", F.posexplode("states").alias("pos", "state"))
+            before, after, row = F.get("states", F.col("pos") - 1)["row"], F.get("states", F.col("pos") + 1)["turn"], F.col("state.row")
+            set_by = F.when(F.col("state.turn") > 0, self._set_by(load, before, row, F.col("state.at"))).otherwise(F.col("old_set_by"))
+            self._write(both.select(*[row[c].alias(c) for c in names], set_by.alias("set_by"), F.col("state.turn").alias("since"), after.alias("until"), "bucket"), load)
+        self._commit(places | dict.fromkeys(touched, load), load, files)
+
     def replace(self, rows: DataFrame, keep_rows: bool, files: Sequence[str]) -> None:
         """Load rows whatever their keys: beside the rows the table has, or in their place."""
         load = uuid.uuid4().hex
@@ -125,8 +158,19 @@ class KeyedTable:
         """The newest version with ``set_by``, which is null for rows that no load set."""
         return self._rows(sorted(self._places().items())).drop("load", "bucket")
 
+    def read_after(self, file: str) -> DataFrame:
+        """The version that the load of ``file`` left."""
+        for version in self.commits.versions():
+            rows = self.commits.read(version).collect()        # a row for each bucket and each file of the load
+            for load, turn in ((r.load, r.turn) for r in rows if r.file == file):
+                until = F.col("until")
+                then = (F.col("since").isNull() | (F.col("since") <= turn)) & (until.isNull() | (until > turn))
+                places = sorted((r.bucket, r.load) for r in rows if r.bucket is not None)
+                return self._rows(places, F.when(F.col("load") == load, then).otherwise(until.isNull())).select(*self.spec.column_names)
+        raise KeyError(file)
+
     def changes(self) -> DataFrame:
         """Every load's rows as it set them, with ``set_by``."""
         loads = [r.load for r in self._all_commits().filter("file is not null").select("load").distinct().collect()] if self.commits.current() else []
         written = [(bucket, load) for load in loads for bucket in self._written(load)]
-        return self._rows(written).filter(F.col("set_by.load") == F.col("load")).drop("load", "bucket")
+        return self._rows(written, F.col("set_by.load") == F.col("load")).drop("load", "bucket")
