@@ -94,6 +94,35 @@ def test_small_blocks_find_the_same(spark, monkeypatch):
     check_components(near_dup.similarity_components(documents(spark, texts)), texts)
 
 
+def test_barely_similar_sets_share_a_signature():
+    rng = np.random.default_rng(7)
+    for size in [*range(1, 60), *range(60, 900, 35)]:
+        for _ in range(20):
+            changed = size // 7                # 100 * common >= 75 * union still holds
+            common = rng.integers(0, 1 << 63, size - changed, dtype=np.uint64)
+            a, b = (np.unique(np.concatenate([common, rng.integers(0, 1 << 63, changed, dtype=np.uint64)])) for _ in range(2))
+            cut = a[:-(-3 * size // 4)]        # the smallest subset that is similar
+            assert np.intersect1d(near_dup.signatures(a), near_dup.signatures(b)).size
+            assert np.intersect1d(near_dup.signatures(a), near_dup.signatures(cut)).size
+
+
+def test_a_large_group_is_compared_in_portions(spark, monkeypatch):
+    """However many blocks meet, the sets sent to comparisons at a time don't outgrow all sets."""
+    monkeypatch.setattr(near_dup, "BLOCK_SHINGLES", 1024)
+    monkeypatch.setattr(near_dup, "BLOCK_DOCS", 8)
+    compare, sent = near_dup.similar_documents, []
+
+    def counted(sets, meetings, *args):
+        sent.append(meetings.count())
+        return compare(sets, meetings, *args)
+    monkeypatch.setattr(near_dup, "similar_documents", counted)
+    rng = random.Random(5)
+    base = words(150, seed=11)
+    texts = [edited(base, rng, rng.randrange(12)) for _ in range(120)]
+    check_components(near_dup.similarity_components(documents(spark, texts)), texts)
+    assert sum(sent) > 5 * len(texts) and max(sent) < 3 * len(texts)
+
+
 def test_blocks_of_a_large_group(spark):
     members = spark.range(20_000).selectExpr("1L as component", "900 + id % 3 as n", "id as doc_id")
     blocks = near_dup.in_blocks(members, 16)
