@@ -89,3 +89,15 @@ def test_sections_of_many_documents(spark):
     docs = spark.range(1000).selectExpr("id as doc_id", "'850' as doc_type", "concat('<Order><Header><A>', id, '</A></Header></Order>') as xml").coalesce(1)
     found = sections(docs).filter("section = 'Header'").selectExpr("doc_id", "fields[0].value as a").collect()
     assert sorted((r.doc_id, int(r.a)) for r in found) == [(i, i) for i in range(1000)]
+
+
+# Made-up documents: some can't be read, some have no fields, and one repeats a section.
+def test_fields_stay_with_their_section(spark):
+    """Each section has its own fields, also beside documents and sections without any."""
+    docs = [(1, "850", None), (2, "850", "<Order><A><X/><X> 1 </X></A><A><X>2</X><Y>3</Y></A></Order>"), (3, "850", "<Order/>"), (4, "850", "<Order><"),
+            (5, "850", "<Order><B><C><X>4</X></C></B><X>5</X></Order>"), (5, "850", "<Order><B><C><X>4</X></C></B><X>5</X></Order>")]
+    found = sections(spark.createDataFrame(docs, "doc_id long, doc_type string, xml string").coalesce(1)).collect()
+    fifth = [(5, "", "", [("X", 1, "5", True)]), (5, "B", "1", []), (5, "B/C", "1.1", [("X", 1, "4", True)])]
+    assert [(r.doc_id, r.section, r.positions, [tuple(f) for f in r.fields]) for r in found] == [
+        (2, "", "", []), (2, "A", "1", [("X", 1, None, False), ("X", 2, " 1 ", True)]), (2, "A", "2", [("X", 1, "2", False), ("Y", 1, "3", True)]),
+        (3, "", "", []), *fifth, *fifth]

stage_header_sections: collect the fields of sections in columns

Symptom: Listing header fields spends most of its time in Python workers, 1284 of about 1780 CPU seconds per GB of input.
Evidence: Timing the section walk by parts shows that building one dict per field, and turning the dicts into Arrow, takes about a quarter of the walk.
Fix: The walk adds names, positions and values of fields to plain lists, which become the Arrow columns of the fields directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 950 -> 650 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3871 -> 3042 s, shuffle 0.00 -> 0.00 GB, spill 2.16 -> 2.16 GB, read 2.88 -> 2.88 GB, longest task 148 -> 106 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 705 -> 668 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tradehub.operators.doc_schemas import ROOTS
 from tradehub.operators.shred import HEADER_KEY_PATHS
 
+FIELD_TYPES = {"field": pa.string(), "field_pos": pa.int32(), "value": pa.string(), "first_filled": pa.bool_()}
 FIELD = "struct<field: string, field_pos: int, value: string, first_filled: boolean>"
 SECTION_COLUMNS = f"partner string, section string, positions string, staged boolean, fields array<{FIELD}>"
 
@@ -40,13 +41,17 @@ def parsed_root(xml: str | None, doc_type: str) -> ET.Element | None:
     return root if root.tag == ROOTS.get(doc_type) else None
 
 
-def document_sections(root: ET.Element, doc_type: str) -> Iterator[tuple]:
-    """(section, positions, staged, fields) of the root, whose section is empty, and of each section below it, parents first."""
+def document_sections(root: ET.Element, doc_type: str, columns: tuple[list, ...]) -> Iterator[tuple]:
+    """(section, positions, staged, end) of the root, whose section is empty, and of each section below it, parents first.
+
+    Its own fields are added to ``columns``, one list for each of FIELD_TYPES, and ``end`` is where they end there.
+    """
+    names, numbers, values, firsts = columns
     filled = set()
     waiting = [(root, (), (), True)]
     while waiting:
         element, path, positions, staged = waiting.pop()
-        seen, fields, inner = Counter(), [], []
+        seen, inner = Counter(), []
         for child in element:
             seen[child.tag] += 1
             if len(child):
@@ -55,11 +60,13 @@ def document_sections(root: ET.Element, doc_type: str) -> Iterator[tuple]:
                 inner.append((child, (*path, child.tag), (*positions, str(seen[child.tag])), bool(staged and ordered)))
             else:
                 value, name = child.text or None, (*path, child.tag)
-                fields.append({"field": child.tag, "field_pos": seen[child.tag], "value": value,
-                               "first_filled": value is not None and name not in filled})
+                names.append(child.tag)
+                numbers.append(seen[child.tag])
+                values.append(value)
+                firsts.append(value is not None and name not in filled)
                 if value is not None:
                     filled.add(name)
-        yield "/".join(path), ".".join(positions), staged, fields
+        yield "/".join(path), ".".join(positions), staged, len(names)
         waiting += reversed(inner)
 
 
@@ -72,24 +79,25 @@ def sections(docs: DataFrame) -> DataFrame:
     """
     kept = [c for c in docs.columns if c != "xml"]
     added = T._parse_datatype_string(SECTION_COLUMNS)
-    types = [pa.string(), pa.string(), pa.string(), pa.bool_(), pa.list_(pa.struct(
-        [("field", pa.string()), ("field_pos", pa.int32()), ("value", pa.string()), ("first_filled", pa.bool_())]))]
+    types = [pa.string(), pa.string(), pa.string(), pa.bool_()]
     names = added.names
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            of, rows = [], []
+            of, rows, fields = [], [], tuple([] for _ in FIELD_TYPES)
             for i, (xml, doc_type) in enumerate(zip(batch.column("xml").to_pylist(), batch.column("doc_type").to_pylist(), strict=True)):
                 root = parsed_root(xml, doc_type)
                 if root is not None:
                     partner = root.findtext("/".join(HEADER_KEY_PATHS[doc_type]["partner"])) or None
-                    found = [(partner, *section) for section in document_sections(root, doc_type)]
+                    found = [(partner, *section) for section in document_sections(root, doc_type, fields)]
                     of += [i] * len(found)
                     rows += found
-            columns = zip(*rows, strict=True) if rows else [()] * len(names)
+            *columns, ends = zip(*rows, strict=True) if rows else [()] * len(names)
+            values = [pa.array(column, kind) for column, kind in zip(fields, FIELD_TYPES.values(), strict=True)]
+            lists = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.StructArray.from_arrays(values, names=list(FIELD_TYPES)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c).take(pa.array(of, pa.int64())) for c in kept]
-                + [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)], [*kept, *names])
+                + [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)] + [lists], [*kept, *names])
 
     return docs.mapInArrow(walk, T.StructType([docs.schema[c] for c in kept] + added.fields))
 
