@@ -101,3 +101,14 @@ def test_fields_stay_with_their_section(spark):
     assert [(r.doc_id, r.section, r.positions, [tuple(f) for f in r.fields]) for r in found] == [
         (2, "", "", []), (2, "A", "1", [("X", 1, None, False), ("X", 2, " 1 ", True)]), (2, "A", "2", [("X", 1, "2", False), ("Y", 1, "3", True)]),
         (3, "", "", []), *fifth, *fifth]
+
+
+# A made-up shipment with an order level inside another, and the same field name in several sections.
+def test_positions_of_nested_sections(spark):
+    """Only outermost order levels need an order, and each section's fields are first filled on their own."""
+    xml = ("<Shipment><OrderLevel><OrderHeader/><OrderLevel><B>1</B></OrderLevel><OrderLevel><B>2</B><D><B>3</B></D></OrderLevel></OrderLevel>"
+           "<OrderLevel><OrderLevel><OrderHeader/><B>4</B></OrderLevel></OrderLevel></Shipment>")
+    found = sections(spark.createDataFrame([(1, "945", xml)], "doc_id long, doc_type string, xml string")).collect()
+    assert [(r.section, r.positions, r.staged, [f.value for f in r.fields if f.first_filled]) for r in found] == [
+        ("", "", True, []), ("OrderLevel", "1", True, []), ("OrderLevel/OrderLevel", "1.1", True, ["1"]), ("OrderLevel/OrderLevel", "1.2", True, []),
+        ("OrderLevel/OrderLevel/D", "1.2.1", True, ["3"]), ("OrderLevel", "2", False, []), ("OrderLevel/OrderLevel", "2.1", False, [])]

document_lineage: keep section names and positions as texts while walking

Symptom: Tracing sections spends most of its time in Python workers, 1008 of 1256 CPU seconds per GB of input.
Evidence: Timing the walk alone shows that a Counter per section and a tuple of the whole path per field take about a fifth of it.
Fix: Each section extends its parent's name and positions as texts, counts siblings in a plain dict and looks up filled fields by name within the section.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 744 -> 520 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4250 -> 2508 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 179 -> 97 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 868 -> 518 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 70 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,7 @@ row per section, in one pass over the rows and without a shuffle.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,26 +47,28 @@ def document_sections(root: ET.Element, doc_type: str, columns: tuple[list, ...]
     Its own fields are added to ``columns``, one list for each of FIELD_TYPES, and ``end`` is where they end there.
     """
     names, numbers, values, firsts = columns
-    filled = set()
-    waiting = [(root, (), (), True)]
+    filled = defaultdict(set)       # by section, the names of its fields that had text so far
+    waiting = [(root, "", "", True)]
     while waiting:
-        element, path, positions, staged = waiting.pop()
-        seen, inner = Counter(), []
+        element, section, positions, staged = waiting.pop()
+        seen, filled_here, inner = {}, filled[section], []
         for child in element:
-            seen[child.tag] += 1
+            name = child.tag
+            seen[name] = number = seen.get(name, 0) + 1
             if len(child):
                 # Shipments are staged by order: an order level without an order is left out, with all it holds.
-                ordered = doc_type != "945" or path or child.tag != "OrderLevel" or child.find("OrderHeader") is not None
-                inner.append((child, (*path, child.tag), (*positions, str(seen[child.tag])), bool(staged and ordered)))
+                unordered = doc_type == "945" and not section and name == "OrderLevel" and child.find("OrderHeader") is None
+                inner.append((child, f"{section}/{name}" if section else name, f"{positions}.{number}" if section else str(number),
+                              staged and not unordered))
             else:
-                value, name = child.text or None, (*path, child.tag)
-                names.append(child.tag)
-                numbers.append(seen[child.tag])
+                value = child.text or None
+                names.append(name)
+                numbers.append(number)
                 values.append(value)
-                firsts.append(value is not None and name not in filled)
+                firsts.append(value is not None and name not in filled_here)
                 if value is not None:
-                    filled.add(name)
-        yield "/".join(path), ".".join(positions), staged, len(names)
+                    filled_here.add(name)
+        yield section, positions, staged, len(names)
         waiting += reversed(inner)
 
 
